@@ -80,3 +80,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and continue from the stored copy.
+
+    Used where a derived table is read several times by one job: later stages start from the
+    stored rows instead of recomputing the plan, and a lost executor only costs a re-read.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
