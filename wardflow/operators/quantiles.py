@@ -22,12 +22,30 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     buckets: int = 64,
+    max_in_task: int = 2_000_000,
 ) -> DataFrame:
     """``(by..., p, value)`` for every group and probability; null when a group has no value.
 
     Groups with no non-null value still get rows (with null values) if they occur in ``df``.
+    When the largest group is checked to hold at most ``max_in_task`` values, Spark's exact
+    ``percentile`` aggregate (which keeps a group's values in one task) is used; larger groups take
+    the distributed path.
     """
     by = list(by)
+    largest = df.groupBy(*by).agg(F.count(value).alias("_c")).agg(F.max("_c")).first()[0] or 0
+    if largest <= max_in_task:
+        return _in_task_quantiles(df, by, value, probs)
+    return _distributed_quantiles(df, by, value, probs, buckets)
+
+
+def _in_task_quantiles(df: DataFrame, by: list[str], value: str, probs: Sequence[float]) -> DataFrame:
+    agg = df.groupBy(*by).agg(F.percentile(F.col(value).cast("double"), [float(p) for p in probs]).alias("_q"))
+    spark = df.sparkSession
+    idx = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_i int, p double")
+    return agg.join(F.broadcast(idx), F.lit(True), "inner").select(*by, "p", F.col("_q")[F.col("_i")].alias("value"))
+
+
+def _distributed_quantiles(df: DataFrame, by: list[str], value: str, probs: Sequence[float], buckets: int) -> DataFrame:
     v = F.col(value).cast("double")
     vals = df.select(*by, v.alias("_v"))
     counts = vals.filter(F.col("_v").isNotNull()).groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_m"))

@@ -83,10 +83,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df):
-    """Write ``df`` to the reliable checkpoint folder and continue from the stored copy.
+    """Write ``df`` as a parquet table in the shared checkpoint folder and continue from it.
 
-    Used where a derived table is read several times by one job: later stages start from the
-    stored rows instead of recomputing the plan, and a lost executor only costs a re-read.
+    Used where a derived table is read several times by one job: the plan runs once, later stages
+    start from the stored rows (with exact sizes for adaptive planning), the lineage is cut, and
+    a lost executor only costs a re-read.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/wardflow-stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
