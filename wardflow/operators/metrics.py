@@ -93,6 +93,12 @@ def score_steps(df: DataFrame, by: Sequence[str], label: str = "label", score: s
     steps = df.groupBy(*by, F.col(score).alias("threshold")).agg(
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
     )
+    return steps_from_counts(steps, by, buckets)
+
+
+def steps_from_counts(steps: DataFrame, by: Sequence[str], buckets: int = 1024) -> DataFrame:
+    """``score_steps`` from pre-aggregated ``(by..., threshold, pos, neg)`` rows (one per distinct score)."""
+    by = list(by)
     cum = running_totals(
         steps,
         by,
@@ -100,8 +106,8 @@ def score_steps(df: DataFrame, by: Sequence[str], label: str = "label", score: s
         {"tp": F.col("pos"), "fp": F.col("neg"), "point": F.lit(1).cast("bigint")},
         score_bucket(F.col("threshold"), buckets, descending=True),
     )
-    totals = df.groupBy(*by).agg(F.count_if(y == 1).alias("P"), F.count_if(y == 0).alias("N"))
-    return cum.join(totals, list(by), "inner")
+    totals = steps.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return cum.join(totals, by, "inner")
 
 
 def roc_points(steps: DataFrame, by: Sequence[str]) -> DataFrame:
