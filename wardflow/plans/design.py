@@ -75,23 +75,30 @@ class Standardiser:
 
 @dataclass
 class Prepared:
-    """Materialised stages of the preprocessing job."""
+    """Materialised stages of the preprocessing job; the split is stored on first use."""
 
     design: DataFrame
     long: DataFrame
     scaler: Standardiser
     standardized: DataFrame
-    splits: DataFrame
+    seed: int = SEED
+    _splits: DataFrame | None = None
+
+    @property
+    def splits(self) -> DataFrame:
+        """Standardised rows with their ``split`` (train / validation / test), stored once."""
+        if self._splits is None:
+            self._splits = materialize(stratified_split(self.standardized, "stay_id", LABEL, self.seed))
+        return self._splits
 
 
 def prepare(spark: SparkSession, data_dir: str, seed: int = SEED) -> Prepared:
-    """Design table, fitted statistics (on all rows, as the project does) and the split assignment."""
+    """Design table and fitted statistics (on all rows, as the project does); the split follows on demand."""
     design = materialize(design_table(spark, data_dir))
     long = materialize(design_long(design))
     scaler = Standardiser.fit(long)
     standardized = materialize(scaler.transform(design, ROW))
-    splits = materialize(stratified_split(standardized, "stay_id", LABEL, seed))
-    return Prepared(design, long, scaler, standardized, splits)
+    return Prepared(design, long, scaler, standardized, seed)
 
 
 def with_vector(df: DataFrame, features: list[str], name: str = "x") -> DataFrame:
