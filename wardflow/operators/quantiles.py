@@ -38,11 +38,16 @@ def exact_quantiles(
     return _distributed_quantiles(df, by, value, probs, buckets)
 
 
+def _per_prob(agg: DataFrame, by: list[str], probs: Sequence[float]) -> DataFrame:
+    """One row per group and probability from an array ``_q`` of values in ``probs`` order."""
+    values = F.coalesce(F.col("_q"), F.array_repeat(F.lit(None).cast("double"), len(probs)))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), values.alias("value"))
+    return agg.select(*by, F.explode(pairs).alias("_pv")).select(*by, "_pv.p", "_pv.value")
+
+
 def _in_task_quantiles(df: DataFrame, by: list[str], value: str, probs: Sequence[float]) -> DataFrame:
     agg = df.groupBy(*by).agg(F.percentile(F.col(value).cast("double"), [float(p) for p in probs]).alias("_q"))
-    spark = df.sparkSession
-    idx = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_i int, p double")
-    return agg.join(F.broadcast(idx), F.lit(True), "inner").select(*by, "p", F.col("_q")[F.col("_i")].alias("value"))
+    return _per_prob(agg, by, probs)
 
 
 def _distributed_quantiles(df: DataFrame, by: list[str], value: str, probs: Sequence[float], buckets: int) -> DataFrame:
@@ -59,9 +64,7 @@ def _distributed_quantiles(df: DataFrame, by: list[str], value: str, probs: Sequ
     bucketed = with_bounds.withColumn("_b", bucket).drop("_bounds")
     cum = running_totals(bucketed, by, [F.col("_v")], {"_cum": F.col("_m")}, F.col("_b"))
 
-    spark = df.sparkSession
-    probs_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    targets = bounds.select(*by, "_n").join(F.broadcast(probs_df), F.lit(True), "inner")
+    targets = bounds.select(*by, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
     pos = F.col("p") * (F.col("_n") - F.lit(1))
     targets = targets.select(
         *by, "p", "_n", pos.alias("_pos"), F.floor(pos).cast("bigint").alias("_lo"), F.ceil(pos).cast("bigint").alias("_hi")
@@ -88,9 +91,7 @@ def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequen
     """Sketch quantiles with rank error about ``1 / accuracy`` of the group size (one pass, bounded memory)."""
     by = list(by)
     agg = df.groupBy(*by).agg(F.percentile_approx(F.col(value).cast("double"), [float(p) for p in probs], accuracy).alias("_q"))
-    spark = df.sparkSession
-    idx = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_i int, p double")
-    return agg.join(F.broadcast(idx), F.lit(True), "inner").select(*by, "p", F.col("_q")[F.col("_i")].alias("value"))
+    return _per_prob(agg, by, probs)
 
 
 def wide_quantiles(q: DataFrame, by: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:

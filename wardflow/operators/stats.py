@@ -226,8 +226,7 @@ def histogram(long: DataFrame, group: str = "mortality") -> DataFrame:
     grid = spec.select("feature", "edges", F.posexplode(F.sequence(F.lit(1), F.col("bins"))).alias("_i", "bin")).select(
         "feature", "bin", F.col("edges")[F.col("bin") - 1].alias("bin_lo"), F.col("edges")[F.col("bin")].alias("bin_hi")
     )
-    groups = long.sparkSession.createDataFrame([(0,), (1,)], f"{group} int")
-    full = grid.join(F.broadcast(groups), F.lit(True), "inner")
+    full = grid.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias(group))
     out = full.join(counts, ["feature", "bin", group], "left")
     return out.select("feature", "bin", group, "bin_lo", "bin_hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
