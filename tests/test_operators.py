@@ -41,13 +41,14 @@ def test_exact_quantiles_match_numpy(grouped, path):
             assert value == pytest.approx(float(np.percentile(vals, p * 100)), abs=1e-12)
 
 
-def test_nearest_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("block", [1024, 8])
+def test_nearest_neighbours_match_brute_force(spark, block):
     rng = np.random.default_rng(5)
     pts = rng.normal(size=(120, 3))
     pts[10] = pts[11]  # a repeated point: distance 0 counts as a neighbour
     pts[20:24] = pts[20]  # several points at the same place, so ties are broken by id
     df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(pts)], "id long, x array<double>")
-    got = nearest_neighbours(df, "id", "x", k=5, seed=1, max_pivots=7).toPandas()
+    got = nearest_neighbours(df, "id", "x", k=5, seed=1, max_pivots=7, block=block).toPandas()
     for i in range(len(pts)):
         d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
         order = sorted((d[j], j) for j in range(len(pts)) if j != i)[:5]

@@ -5,9 +5,10 @@ Each point is assigned to its nearest pivot (a Voronoi cell) and gets an upper b
 k-th neighbour distance: the k-th nearest pivot other than itself, since pivots are real points.
 A cell can hold a point within ``r`` only if the point's distance to the cell's bisecting
 hyperplane, ``(d(x, p_c)^2 - d(x, p_own)^2) / (2 d(p_c, p_own))``, is at most ``r``; only those
-cells are probed. Candidates are joined by cell, exact distances are computed JVM-side and the
-top k per point are kept with a limited window. The result is exact: no cell that could contain
-one of the k nearest is skipped.
+cells are probed. Each cell is cut into member sub-blocks and probe chunks of bounded size; every
+(cell, sub-block, chunk) group computes its exact distances with numpy and keeps a local top k,
+and a window per point merges those. The result is exact: no cell that could contain one of the
+k nearest is skipped, and no group grows with the size of a crowded cell.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.session import materialize
+
 
 def _pivot_ids(points: DataFrame, key: str, count: int, seed: int) -> DataFrame:
     h = F.xxhash64(F.lit(seed), F.lit("pivot"), F.col(key))
@@ -32,6 +35,7 @@ def nearest_neighbours(
     k: int = 5,
     seed: int = 42,
     max_pivots: int = 256,
+    block: int = 1024,
 ) -> DataFrame:
     """``(key, rank, neighbour_id, distance)``: each point's up to ``k`` nearest other points.
 
@@ -82,15 +86,58 @@ def nearest_neighbours(
             )
 
     schema = f"{key} bigint, {vec} array<double>, cell int, probes array<int>, r double"
-    placed = points.select(F.col(key).cast("bigint").alias(key), vec).mapInPandas(assign, schema)
-    placed = placed.persist()
-    members = placed.select(F.col(key).alias("neighbour_id"), F.col(vec).alias("_yv"), "cell")
-    probes = placed.select(key, F.col(vec).alias("_xv"), "r", F.explode("probes").alias("cell"))
-    pairs = probes.join(members, "cell", "inner").filter(F.col(key) != F.col("neighbour_id"))
-    dist = F.sqrt(
-        F.aggregate(F.zip_with(F.col("_xv"), F.col("_yv"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+    placed = materialize(points.select(F.col(key).cast("bigint").alias(key), vec).mapInPandas(assign, schema))
+    probes = placed.select(key, vec, "r", F.explode("probes").alias("cell"))
+
+    # Cut every cell into member sub-blocks and probe chunks of at most ``block`` rows, so one
+    # (cell, sub-block, chunk) group is bounded however many points share a cell.
+    members_per_cell = dict(placed.groupBy("cell").count().collect())
+    probes_per_cell = dict(probes.groupBy("cell").count().collect())
+
+    def cut_map(counts: dict) -> F.Column:
+        pieces = {int(c): max(1, math.ceil(n / block)) for c, n in counts.items()}
+        return F.element_at(F.create_map(*[F.lit(x) for kv in pieces.items() for x in kv]), F.col("cell"))
+
+    sub_count, chunk_count = cut_map(members_per_cell), cut_map(probes_per_cell)
+    members = placed.select(F.col(key).alias("neighbour_id"), F.col(vec).alias("_yv"), "cell").withColumn(
+        "sub", F.pmod(F.xxhash64(F.lit(seed), F.col("neighbour_id")), sub_count).cast("int")
+    ).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunk_count - 1)))
+    probes = probes.withColumn("chunk", F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), chunk_count).cast("int")).withColumn(
+        "sub", F.explode(F.sequence(F.lit(0), sub_count - 1))
+    )
+
+    def local_top(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({key: [], "neighbour_id": [], "distance": []})
+        X = np.vstack(left[vec].to_numpy()).astype(float)
+        Y = np.vstack(right["_yv"].to_numpy()).astype(float)
+        xid, yid, r = left[key].to_numpy(np.int64), right["neighbour_id"].to_numpy(np.int64), left["r"].to_numpy()
+        out = []
+        for start in range(0, len(X), 64):
+            xs = X[start : start + 64]
+            d = np.sqrt(((xs[:, None, :] - Y[None, :, :]) ** 2).sum(axis=2))
+            ids = xid[start : start + 64]
+            d[ids[:, None] == yid[None, :]] = np.inf
+            d[d > r[start : start + 64, None]] = np.inf
+            for i in range(len(xs)):
+                ok = np.isfinite(d[i])
+                if not ok.any():
+                    continue
+                cand = np.nonzero(ok)[0]
+                order = np.lexsort((yid[cand], np.round(d[i, cand], 10)))[:k]
+                pick = cand[order]
+                out.append(pd.DataFrame({key: ids[i], "neighbour_id": yid[pick], "distance": d[i, pick]}))
+        if not out:
+            return pd.DataFrame({key: [], "neighbour_id": [], "distance": []})
+        return pd.concat(out, ignore_index=True)
+
+    group = ["cell", "sub", "chunk"]
+    cand = (
+        probes.select(*group, key, vec, "r")
+        .groupBy(*group)
+        .cogroup(members.select(*group, "neighbour_id", "_yv").groupBy(*group))
+        .applyInPandas(local_top, f"{key} bigint, neighbour_id bigint, distance double")
     )
-    cand = pairs.select(key, "neighbour_id", dist.alias("distance"), "r").filter(F.col("distance") <= F.col("r"))
     # Distances equal up to rounding are ties, broken by the smaller id.
     w = Window.partitionBy(key).orderBy(F.round(F.col("distance"), 10), F.col("neighbour_id"))
     top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
