@@ -23,8 +23,9 @@ SEPARATORS[[32, 9, 10, 11, 12, 13]] = True
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and the offset of each row in them; null rows are empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """The bytes of a string or binary column and the offset of each row in them; null rows are empty."""
+    binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+    column = pc.fill_null(column.cast(pa.large_binary() if binary else pa.large_string()), b"" if binary else "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     if data is None or not len(column):

@@ -19,7 +19,7 @@ from wardflow.session import materialize
 
 Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-RUN = "doc_id long, tag int, bucket long, start long, length long, known boolean"
+RUN = "doc_id long, tag int, bucket long, start long, length long, known boolean, repeats boolean"
 PIECE = "doc_id long, tag int, bucket long, start long, length long, piece binary"
 SPAN = "doc_id long, tag int, start long, length long"
 
@@ -32,12 +32,12 @@ def keyed(docs: DataFrame) -> DataFrame:
 def covered_windows(docs: DataFrame, scan: Batches, recurs: Callable[[Window], Column], cut: Batches, solve: Batches) -> DataFrame:
     """Runs of covered windows as ``doc_id, tag, start, length``.
 
-    ``scan`` turns texts into runs, some of them ``known`` to be covered from other texts at hand. ``recurs`` tells from all runs
-    of a bucket whether a run may have a partner. ``cut`` adds a run's text, and ``solve`` gets whole buckets, one after another.
+    ``scan`` turns texts into runs. Some are ``known`` to be covered from other texts at hand, and some may have ``repeats`` of their own
+    windows. ``recurs`` tells from all runs of a bucket whether a run may have a partner. ``cut`` adds a run's text, and ``solve`` gets whole buckets, one after another.
     """
     bucket = Window.partitionBy("bucket")
     runs = docs.mapInArrow(scan, RUN).withColumns({"open": recurs(bucket), "rows": F.count("*").over(bucket)})
-    runs = materialize(runs.filter("known or open").drop("open"))
+    runs = materialize(runs.filter("known or open").drop("open", "repeats"))
     wanted = (
         runs.filter("not known").groupBy("doc_id", "tag").agg(F.collect_set(F.struct("bucket", "start", "length", "rows")).alias("runs"))
     )

@@ -54,8 +54,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known[order] = doc[order] > doc[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
         tag = batch.column("tag").to_numpy()[row[begin]]
         bucket = least[begin].view(np.int64)
-        columns = [doc, tag, bucket, begin - first[:-1][row[begin]], length, known]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "tag", "bucket", "start", "length", "known"])
+        columns = [doc, tag, bucket, begin - first[:-1][row[begin]], length, known, np.zeros(len(begin), bool)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "tag", "bucket", "start", "length", "known", "repeats"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +80,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in groups_of(batches, "bucket", least_rows=20_000):
         group = group.combine_chunks()
-        data, offsets = text_buffer(group["piece"].chunk(0).cast(pa.string()))
+        data, offsets = text_buffer(group["piece"].chunk(0))
         starts, ends, first = words(data, offsets)
         length, doc = group["length"].to_numpy(), group["doc_id"].to_numpy()
         row = np.repeat(np.arange(len(length)), length)
