@@ -25,8 +25,14 @@ SPAN = "doc_id long, tag int, start long, length long"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``tag`` and ``text``; the tag keeps rows apart that have one ``doc_id`` but different texts."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
+    """``doc_id``, ``key``, ``tag`` and ``text``; the tag keeps rows apart that have one ``doc_id`` but different texts.
+
+    The key is never null. So inner and outer joins read the same rows of ``docs``, and Spark shuffles the texts once for both.
+    """
+    key = F.col("doc_id").cast("long")
+    return docs.select(
+        key.alias("doc_id"), F.coalesce(key, F.lit(-(1 << 63))).alias("key"), F.hash("text").alias("tag"), F.coalesce("text", F.lit("")).alias("text")
+    )
 
 
 def covered_windows(docs: DataFrame, scan: Batches, recurs: Callable[[Window], Column], cut: Batches, solve: Batches) -> DataFrame:
@@ -41,7 +47,7 @@ def covered_windows(docs: DataFrame, scan: Batches, recurs: Callable[[Window], C
     wanted = (
         runs.filter("not known").groupBy("doc_id", "tag").agg(F.collect_set(F.struct("bucket", "start", "length", "rows")).alias("runs"))
     )
-    pieces = docs.join(wanted, ["doc_id", "tag"]).select("doc_id", "tag", "text", "runs").mapInArrow(cut, PIECE)
+    pieces = docs.join(wanted.withColumnRenamed("doc_id", "key"), ["key", "tag"]).select("doc_id", "tag", "text", "runs").mapInArrow(cut, PIECE)
     solved = pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(solve, SPAN)
     return solved.unionByName(runs.filter("known").select("doc_id", "tag", "start", "length"))
 
@@ -49,7 +55,7 @@ def covered_windows(docs: DataFrame, scan: Batches, recurs: Callable[[Window], C
 def rewrite(docs: DataFrame, covered: DataFrame, write: Batches, schema: str) -> DataFrame:
     """Apply ``write`` to every text with ``spans``, the list of its runs of covered windows, null if it has none."""
     spans = covered.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    return docs.join(spans, ["doc_id", "tag"], "left").select("doc_id", "text", "spans").mapInArrow(write, schema)
+    return docs.join(spans.withColumnRenamed("doc_id", "key"), ["key", "tag"], "left").select("doc_id", "text", "spans").mapInArrow(write, schema)
 
 
 def run_bounds(windows: np.ndarray, same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
