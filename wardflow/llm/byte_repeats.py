@@ -111,7 +111,7 @@ def equal_windows(data: np.ndarray, left: np.ndarray, window: int = WINDOW) -> n
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in groups_of(batches, "bucket", least_rows=2_000):
+    for group in groups_of(batches, "bucket", least_rows=1_000):
         group = group.combine_chunks()
         piece = group["piece"].chunk(0)
         data, offsets = text_buffer(piece)
