@@ -114,7 +114,9 @@ def keep_good_documents(docs: DataFrame, rules: dict[str, Column] | None = None)
     rules = rules or default_rules()
     verdict = first_failed_rule(rules, order_rules(docs, rules))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    return with_text_statistics(docs.select(row, "text")).filter(verdict.isNull()).select("_row.*")
+    # A filter would move below the statistics and repeat their expressions inside each other; a generator stays above them.
+    kept = F.explode(F.when(verdict.isNull(), F.array("_row"))).alias("_row")
+    return with_text_statistics(docs.select(row, "text")).select(kept).select("_row.*")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
