@@ -75,7 +75,7 @@ def default_rules() -> dict[str, Column]:
         "symbols": F.col("n_symbols") * 10 > F.col("n_words"),
         "repeated_lines": F.col("n_dup_lines") * 2 > F.col("n_lines"),
         "capitals": F.col("n_capitals") * 10 > F.col("word_chars") * 4,
-        "word_length": ~(F.col("word_chars") / F.col("n_words")).between(2, 15),
+        "word_length": ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")),
     }
 
 
