@@ -1,16 +1,8 @@
-import os
-
-import duckdb
 import pytest
 
+from duck_tables import data_root
 from wardflow.session import local_session
 
-TABLES = ["patients", "admissions", "icustays", "label_death", "chartevents", "labevents", "diagnoses_icd", "risk_scores", "d_items"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,10 +12,3 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{data_root()}/sf0.001"
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con

@@ -128,3 +128,29 @@ def test_summary_null_semantics_and_first_last(spark):
     assert wide[2].a_count == 0 and wide[2].a_mean is None
     assert wide[1].b_count is None
     assert (wide[3].a_first, wide[3].a_last, wide[3].a_delta) == (5.0, 7.0, 2.0)
+
+
+def test_stay_time_rejects_a_line_break_at_the_end(spark):
+    from wardflow.functions.times import parse_stay_time
+
+    df = spark.createDataFrame([("2150-01-02 03:04:05",), ("2150-01-02 03:04:05\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_stay_time("t")).collect()] == [False, True]
+
+
+def test_three_digit_chapters(spark):
+    from wardflow.plans.features import with_chapter
+
+    codes = ["4019", "401.9", "0389", "99591", "25000", "630", " 4019", "V4581", None]
+    df = spark.createDataFrame([(c, 9) for c in codes], "icd_code string, icd_version int")
+    expected = ["circulatory", "circulatory", "infectious_parasitic", "injury_poisoning", "endocrine_metabolic", "other_icd9", "other_icd9", "other_icd9", "unknown"]
+    assert [r.chapter for r in with_chapter(df, digits=3).collect()] == expected
+
+
+def test_only_a_missing_epoch_log_is_empty(spark, tmp_path):
+    from wardflow.streaming.epochs import EpochLog
+
+    assert EpochLog(spark, str(tmp_path / "none"), "a int").read().count() == 0
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "part-0.parquet").write_bytes(b"not a table")  # deliberately corrupt
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        EpochLog(spark, str(tmp_path / "log"), "a int").read().count()

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same
-from conftest import data_root, duck
+from duck_tables import data_root, duck
 from wardflow.plans import cohort, describe, features, quality, scores
 from wardflow.streaming import monitoring
 
@@ -31,6 +31,7 @@ CASES = [
     (quality.diagnosis_code_quality, quality.DIAGNOSIS_CODE_QUALITY_SQL, ["issue"]),
     (scores.latest_risk_scores, scores.LATEST_RISK_SCORES_SQL, ["stay_id", "model"]),
     (scores.confusion_counts, scores.CONFUSION_COUNTS_SQL, ["model"]),
+    (scores.score_calibration, scores.SCORE_CALIBRATION_SQL, ["model", "band"]),
     (scores.threshold_metrics, scores.THRESHOLD_METRICS_SQL, ["model"]),
     (scores.classification_report, scores.CLASSIFICATION_REPORT_SQL, ["model", "row_name"]),
     (scores.roc_curve_points, scores.ROC_CURVE_POINTS_SQL, ["model", "point"]),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A stay time: four-digit year, then one- or two-digit month, day, hour, minute and second.
-STAY_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# A stay time: four-digit year, then one- or two-digit month, day, hour, minute and second. ``\z`` also rules out a
+# line break at the end, which ``$`` would accept.
+STAY_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 
 def parse_stay_time(text: Column | str) -> Column:

@@ -280,6 +280,11 @@ def diagnosis_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_chapter(read_table(spark, data_dir, "diagnoses_icd"))
 
 
+def diagnosis_chapters_three_digit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every billed diagnosis row with its chapter, reading undotted ICD-9 codes by their first three digits."""
+    return with_chapter(read_table(spark, data_dir, "diagnoses_icd"), digits=3)
+
+
 def prior_diagnosis_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis-history counts per cohort stay, counting the stay's own admission (project setting)."""
     return prior_diagnosis_table(

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -144,29 +144,21 @@ def score(model: PipelineModel, df: DataFrame, name: str, threshold: float = 0.5
 # ------------------------------------------------------------------------ evaluators
 
 
-class _ScoreEvaluator(Evaluator):
-    """Evaluator on the positive-class probability using the distributed metric operators."""
-
-    metric = "average_precision"
+class AveragePrecisionEvaluator(Evaluator):
+    """Average precision of the positive-class probability, from the distributed metric operators."""
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        scored = dataset.select(F.col("label").cast("int").alias("label"), positive_probability(dataset).alias("score"))
-        scored = scored.withColumn("_g", F.lit(1))
-        steps = M.score_steps(scored, ["_g"])
-        fn = M.average_precision if self.metric == "average_precision" else M.roc_auc
-        value = fn(steps, ["_g"]).first()
+        scored = dataset.select(F.lit(1).alias("_g"), F.col("label").cast("int").alias("label"), positive_probability(dataset).alias("score"))
+        value = M.average_precision(M.score_steps(scored, ["_g"]), ["_g"]).first()
         return float(value[1]) if value and value[1] is not None else 0.0
 
     def isLargerBetter(self) -> bool:
         return True
 
 
-class AveragePrecisionEvaluator(_ScoreEvaluator):
-    metric = "average_precision"
-
-
-class RocAucEvaluator(_ScoreEvaluator):
-    metric = "roc_auc"
+def roc_auc_evaluator() -> BinaryClassificationEvaluator:
+    """Area under the ROC curve at every distinct score."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0)
 
 
 def cross_validate(train: DataFrame, features: list[str], learner, grid, evaluator, parallelism: int = 8):
@@ -264,8 +256,10 @@ def tune_logistic(data: TrainingData):
         model = cv.bestModel
     except Exception as err:
         log.warning("logistic grid search failed (%s); refitting l2 with C = 1", err)
-        metrics = [0.0] * len(settings)
+        # No setting has a score then; the one that is refitted comes first.
         model = fit_logistic_model(data, 1.0, "l2")
+        order = sorted(settings, key=lambda s: s != (1.0, "l2"))
+        return [(c, p, None, rank, rank == 1) for rank, (c, p) in enumerate(order, 1)], model
     rows = ranked([(c, p, float(m)) for (c, p), m in zip(settings, metrics)], 2)
     return rows, model
 
@@ -285,7 +279,7 @@ def tune_forest(data: TrainingData):
     for s in settings:
         f = forest(**s)
         grid.append({base.getParam(p): f.getOrDefault(p) for p in ("numTrees", "maxDepth", "minInstancesPerNode", "featureSubsetStrategy")})
-    cv = cross_validate(data.train, data.features, base, grid, RocAucEvaluator())
+    cv = cross_validate(data.train, data.features, base, grid, roc_auc_evaluator())
     rows = ranked(
         [(i + 1, s["trees"], s["max_depth"], s["min_samples_split"], s["min_samples_leaf"], s["max_features"], s["class_weight"], float(m))
          for i, (s, m) in enumerate(zip(settings, cv.avgMetrics))],
@@ -314,7 +308,7 @@ def tune_boosting(data: TrainingData):
     for s in settings:
         b = boosted(**s)
         grid.append({base.getParam(p): b.getOrDefault(p) for p in names})
-    cv = cross_validate(data.train, data.features, base, grid, RocAucEvaluator())
+    cv = cross_validate(data.train, data.features, base, grid, roc_auc_evaluator())
     rows = ranked(
         [(i + 1, s["rounds"], s["learning_rate"], s["max_depth"], s["row_subsample"], s["column_subsample"], s["gamma"], s["min_child_weight"], float(m))
          for i, (s, m) in enumerate(zip(settings, cv.avgMetrics))],

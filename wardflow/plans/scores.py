@@ -68,6 +68,23 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.classification_report(load_scored(spark, data_dir), BY)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and observed mortality per model in ten equal score bands, empty bands included.
+
+    NaN scores and scores outside 0 to 1 are left out. A score on a bound belongs to the band above it.
+    """
+    scored = load_scored(spark, data_dir).filter(~F.isnan("score") & F.col("score").between(0, 1))
+    band = sum((F.col("score") >= F.lit(k / 10)).cast("int") for k in range(1, 10))
+    sums = scored.groupBy("model", band.alias("band")).agg(
+        F.count("*").alias("rows"), F.sum("label").alias("deaths"), F.avg("score").alias("mean_score")
+    )
+    bands = sums.select("model").distinct().select("model", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("band"))
+    return bands.join(sums, ["model", "band"], "left").select(
+        "model", "band", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("deaths", F.lit(0)).alias("deaths"),
+        "mean_score", (F.col("deaths") / F.col("rows")).alias("death_rate"),
+    )
+
+
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curve points per model at every distinct score."""
     return M.roc_points(M.score_steps(load_scored(spark, data_dir), BY), BY)
@@ -119,6 +136,15 @@ SELECT model, count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn, count(*
 FROM ({SCORED_SQL}) GROUP BY model
 """
 
+SCORE_CALIBRATION_SQL = f"""
+WITH s AS (SELECT *, least(9, len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[], b -> b <= score))) AS band
+  FROM ({SCORED_SQL}) WHERE NOT isnan(score) AND score BETWEEN 0 AND 1),
+b AS (SELECT DISTINCT model, k AS band FROM s, range(10) t(k))
+SELECT b.model, CAST(b.band AS INTEGER) AS band, count(s.score) AS rows, coalesce(sum(s.label), 0) AS deaths,
+       avg(s.score) AS mean_score, sum(s.label) / nullif(count(s.score), 0)::DOUBLE AS death_rate
+FROM b LEFT JOIN s ON b.model = s.model AND b.band = s.band GROUP BY b.model, b.band
+"""
+
 THRESHOLD_METRICS_SQL = f"""
 SELECT model, coalesce((tp + tn) / nullif(tn + fp + fn + tp, 0)::DOUBLE, 0) AS accuracy,
        coalesce(tp / nullif(tp + fp, 0)::DOUBLE, 0) AS precision, coalesce(tp / nullif(tp + fn, 0)::DOUBLE, 0) AS recall,

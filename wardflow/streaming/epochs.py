@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,7 +38,9 @@ class EpochLog:
         full = StructType.fromDDL(f"{self.ddl}, epoch bigint, attempt string")
         try:
             df = self.spark.read.schema(full).parquet(self.path)
-        except Exception:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":  # only a table that was never written is empty
+                raise
             return self.spark.createDataFrame([], full).drop("attempt")
         chosen = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
         return df.join(chosen, ["epoch", "attempt"], "left_semi").drop("attempt")
