@@ -137,7 +137,7 @@ FROM ({SCORED_SQL}) GROUP BY model
 """
 
 SCORE_CALIBRATION_SQL = f"""
-WITH s AS (SELECT *, least(9, len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[], b -> b <= score))) AS band
+WITH s AS (SELECT *, (SELECT count(*) FROM range(1, 10) t(k) WHERE k / 10.0::DOUBLE <= score) AS band
   FROM ({SCORED_SQL}) WHERE NOT isnan(score) AND score BETWEEN 0 AND 1),
 b AS (SELECT DISTINCT model, k AS band FROM s, range(10) t(k))
 SELECT b.model, CAST(b.band AS INTEGER) AS band, count(s.score) AS rows, coalesce(sum(s.label), 0) AS deaths,
