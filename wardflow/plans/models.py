@@ -1,24 +1,29 @@
 """Model training, tuning and scoring with MLlib.
 
 Training rows are the stored, oversampled train split; every model is a ``PipelineModel`` of a
-``VectorAssembler`` and a classifier, so a reloaded model scores raw feature columns. Tuning uses
-``CrossValidator`` with a stratified ``foldCol`` and evaluators built on the distributed metric
-operators; candidate fits run on driver threads (``parallelism``) over cached input.
+``VectorAssembler`` and a classifier, so a reloaded model scores raw feature columns. Tuning fits every
+setting on stratified folds; the fits of a fold run side by side over cached input.
 """
 
 from __future__ import annotations
 
 import itertools
 import logging
+import math
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +59,11 @@ BOOSTING_SPACE = {
 }
 SEARCH_SETTINGS = 25
 FOLDS = 5
+#: Feature values in a partition of the tuning table. Trees run a job for each level, so small tables get few tasks.
+PARTITION_BYTES = 64 << 20
+
+#: Makes a learner from the summed weight of the rows that it is fitted on, which sets the strength of a penalty.
+Learner = Callable[[float], Estimator]
 
 
 # ------------------------------------------------------------------------------ data
@@ -161,15 +171,42 @@ def roc_auc_evaluator() -> BinaryClassificationEvaluator:
     return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0)
 
 
-def cross_validate(train: DataFrame, features: list[str], learner, grid, evaluator, parallelism: int = 8):
-    """Mean fold metric of every parameter map, and the best map refitted on all training rows."""
-    pipe = Pipeline(stages=[assembler(features), learner])
-    prefixed = [{k: v for k, v in pm.items()} for pm in grid]
-    cv = CrossValidator(
-        estimator=pipe, estimatorParamMaps=prefixed, evaluator=evaluator, foldCol="fold", numFolds=FOLDS,
-        parallelism=parallelism, seed=SEED,
-    )
-    return cv.fit(train)
+def fold_metric(learner: Estimator, fit: DataFrame, held: DataFrame, evaluator: Evaluator) -> float | None:
+    """Metric on the held-out rows of a learner fitted on the others; None if it can't be fitted."""
+    try:
+        return float(evaluator.evaluate(learner.fit(fit).transform(held)))
+    except (PySparkException, Py4JJavaError) as err:
+        log.warning("%s was not fitted: %s", learner, err)
+        return None
+
+
+def cross_validate(data: TrainingData, learners: list[Learner], evaluator: Evaluator, parallelism: int = 8) -> list[float | None]:
+    """Mean fold metric of every learner; None for one that some fold can't fit."""
+    spark = data.train.sparkSession
+    rows = assembler(data.features).transform(data.train).select("label", "w", "fold", FEATURES_COL)
+    parts = math.ceil(data.train.count() * len(data.features) * 8 / PARTITION_BYTES)
+    rows = materialize(rows.repartition(max(1, parts)))
+    metrics: list[list[float | None]] = [[] for _ in learners]
+    with ThreadPool(parallelism) as pool:
+        for fold in range(FOLDS):
+            fit, held = (rows.filter(x).cache() for x in (F.col("fold") != fold, F.col("fold") == fold))
+            weight = _weight_sum(fit)
+            # Each fit gets local properties of its own. Fits that share them lose each other's query ids and fail.
+            tasks = [inheritable_thread_target(spark)(partial(fold_metric, make(weight), fit, held, evaluator)) for make in learners]
+            for own, metric in zip(metrics, pool.map(lambda task: task(), tasks, chunksize=1)):
+                own.append(metric)
+            fit.unpersist()
+            held.unpersist()
+    return [None if None in own else sum(own) / len(own) for own in metrics]
+
+
+def refit_best(data: TrainingData, learners: list[Learner], metrics: list[float | None]) -> PipelineModel:
+    """The learner with the largest metric, the first among equals, fitted on all training rows."""
+    fitted = [i for i, m in enumerate(metrics) if m is not None]
+    if not fitted:
+        raise ValueError("no setting could be fitted")
+    best = max(fitted, key=lambda i: (metrics[i], -i))
+    return fit_pipeline(data.train, data.features, learners[best](_weight_sum(data.train)))
 
 
 def sample_settings(space: dict, count: int = SEARCH_SETTINGS, seed: int = SEED) -> list[dict]:
@@ -197,8 +234,8 @@ def importance_table(model: PipelineModel, features: list[str]) -> DataFrame:
 
 
 def ranked(rows: list[tuple], metric_index: int) -> list[tuple]:
-    """Append rank (by metric descending, ties by position) and the best flag."""
-    order = sorted(range(len(rows)), key=lambda i: (-rows[i][metric_index], i))
+    """Append rank (by metric descending, ties by position, without a metric last) and the best flag."""
+    order = sorted(range(len(rows)), key=lambda i: (rows[i][metric_index] is None, -(rows[i][metric_index] or 0.0), i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     return [tuple(row) + (rank[i], rank[i] == 1) for i, row in enumerate(rows)]
 
@@ -246,22 +283,14 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def tune_logistic(data: TrainingData):
     """Grid search over C and penalty by cross-validated average precision; returns (table rows, model)."""
-    wsum = _weight_sum(data.train)
-    base = logistic(1.0, "l2", wsum)
     settings = [(c, p) for c in LOGISTIC_C for p in LOGISTIC_PENALTY]
-    grid = [{base.regParam: 1.0 / (c * wsum), base.elasticNetParam: 1.0 if p == "l1" else 0.0} for c, p in settings]
-    try:
-        cv = cross_validate(data.train, data.features, base, grid, AveragePrecisionEvaluator())
-        metrics = list(cv.avgMetrics)
-        model = cv.bestModel
-    except Exception as err:
-        log.warning("logistic grid search failed (%s); refitting l2 with C = 1", err)
-        # No setting has a score then; the one that is refitted comes first.
-        model = fit_logistic_model(data, 1.0, "l2")
+    learners = [partial(logistic, c, p) for c, p in settings]
+    metrics = cross_validate(data, learners, AveragePrecisionEvaluator())
+    if all(m is None for m in metrics):
+        log.warning("no setting of the grid could be fitted; fitting l2 with C = 1")
         order = sorted(settings, key=lambda s: s != (1.0, "l2"))
-        return [(c, p, None, rank, rank == 1) for rank, (c, p) in enumerate(order, 1)], model
-    rows = ranked([(c, p, float(m)) for (c, p), m in zip(settings, metrics)], 2)
-    return rows, model
+        return [(c, p, None, rank, rank == 1) for rank, (c, p) in enumerate(order, 1)], fit_logistic_model(data, 1.0, "l2")
+    return ranked([(c, p, m) for (c, p), m in zip(settings, metrics)], 2), refit_best(data, learners, metrics)
 
 
 def grid_search_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -273,19 +302,12 @@ def grid_search_logistic(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def tune_forest(data: TrainingData):
+    """Random search over the forest's settings by cross-validated ROC AUC; returns (table rows, model)."""
     settings = sample_settings(FOREST_SPACE)
-    base = forest()
-    grid = []
-    for s in settings:
-        f = forest(**s)
-        grid.append({base.getParam(p): f.getOrDefault(p) for p in ("numTrees", "maxDepth", "minInstancesPerNode", "featureSubsetStrategy")})
-    cv = cross_validate(data.train, data.features, base, grid, roc_auc_evaluator())
-    rows = ranked(
-        [(i + 1, s["trees"], s["max_depth"], s["min_samples_split"], s["min_samples_leaf"], s["max_features"], s["class_weight"], float(m))
-         for i, (s, m) in enumerate(zip(settings, cv.avgMetrics))],
-        7,
-    )
-    return rows, cv.bestModel
+    learners = [lambda _, s=s: forest(**s) for s in settings]
+    metrics = cross_validate(data, learners, roc_auc_evaluator())
+    rows = ranked([(i, *s.values(), m) for i, (s, m) in enumerate(zip(settings, metrics), 1)], 7)
+    return rows, refit_best(data, learners, metrics)
 
 
 def random_search_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -301,20 +323,12 @@ def random_search_forest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def tune_boosting(data: TrainingData):
+    """Random search over the boosting settings by cross-validated ROC AUC; returns (table rows, model)."""
     settings = sample_settings(BOOSTING_SPACE)
-    base = boosted()
-    names = ("maxIter", "stepSize", "maxDepth", "subsamplingRate", "featureSubsetStrategy", "minInfoGain", "minInstancesPerNode")
-    grid = []
-    for s in settings:
-        b = boosted(**s)
-        grid.append({base.getParam(p): b.getOrDefault(p) for p in names})
-    cv = cross_validate(data.train, data.features, base, grid, roc_auc_evaluator())
-    rows = ranked(
-        [(i + 1, s["rounds"], s["learning_rate"], s["max_depth"], s["row_subsample"], s["column_subsample"], s["gamma"], s["min_child_weight"], float(m))
-         for i, (s, m) in enumerate(zip(settings, cv.avgMetrics))],
-        8,
-    )
-    return rows, cv.bestModel
+    learners = [lambda _, s=s: boosted(**s) for s in settings]
+    metrics = cross_validate(data, learners, roc_auc_evaluator())
+    rows = ranked([(i, *s.values(), m) for i, (s, m) in enumerate(zip(settings, metrics), 1)], 8)
+    return rows, refit_best(data, learners, metrics)
 
 
 def random_search_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -332,24 +346,32 @@ def random_search_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str
 # ------------------------------------------------------------------- scoring and jobs
 
 
-def score_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the three models, reload each, and score every design row in batch."""
-    from wardflow.plans.design import prepare
-
-    p = prepare(spark, data_dir)
-    path = stored_splits(p, out_dir=out_dir)
-    data = load_training_data(spark, path, p.scaler.features)
-    design = p.standardized.withColumnRenamed("stay_id", "sample_id")
+def save_default_models(spark: SparkSession, data: TrainingData, out_dir: str | None = None) -> dict[str, str]:
+    """Fit the three learners at their default settings; returns the path of each saved model."""
     learners = {
         "logistic": logistic(1.0, "l2", _weight_sum(data.train)),
         "random_forest": forest(),
         "boosted_trees": boosted(),
     }
+    return {name: save_model(fit_pipeline(data.train, data.features, x), spark, name, out_dir) for name, x in learners.items()}
+
+
+def score_saved_model(
+    spark: SparkSession, data_dir: str, saved: dict[str, str] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Load saved models and score every design row in batch.
+
+    ``saved`` has the path of each model that a training job stored, by its name. Without it, the three learners are
+    fitted and saved first.
+    """
+    p = prepare(spark, data_dir)
+    if not saved:
+        data = load_training_data(spark, stored_splits(p, out_dir=out_dir), p.scaler.features)
+        saved = save_default_models(spark, data, out_dir)
+    design = p.standardized.withColumnRenamed("stay_id", "sample_id")
     parts = []
-    for name, learner in learners.items():
-        saved = save_model(fit_pipeline(data.train, data.features, learner), spark, name, out_dir)
-        reloaded = PipelineModel.load(saved)
-        scored = score(reloaded, design, name)
+    for name, path in saved.items():
+        scored = score(PipelineModel.load(path), design, name)
         parts.append(
             scored.select(
                 F.col("sample_id").alias("stay_id"), F.lit(name).alias("model"), F.col(LABEL).cast("int").alias(LABEL),
@@ -385,12 +407,12 @@ def evaluate_and_store(spark: SparkSession, model: PipelineModel, data: Training
     return read_csv(spark, metrics_path, METRICS_SCHEMA)
 
 
-def _top_importances(model: PipelineModel, features: list[str], k: int = 20) -> DataFrame:
-    from pyspark.sql import Window
+def _top_tree_attributions(model: PipelineModel, data: TrainingData, k: int = 20) -> DataFrame:
+    """The features with the largest mean absolute Shapley attribution over the test rows."""
+    from wardflow.operators.treeshap import tree_shap
+    from wardflow.plans.explain import shap_importance
 
-    imp = importance_table(model, features)
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
-    return imp.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return shap_importance(tree_shap(data.test, "sample_id", data.features, model.stages[-1]), k)
 
 
 def train_logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -409,7 +431,7 @@ def train_random_forest_model(spark: SparkSession, data_dir: str, out_dir: str |
     data = training_data(spark, data_dir, out_dir)
     _, model = tune_forest(data)
     save_model(model, spark, "random_forest", out_dir)
-    return evaluate_and_store(spark, model, data, "random_forest", _top_importances(model, data.features), out_dir)
+    return evaluate_and_store(spark, model, data, "random_forest", _top_tree_attributions(model, data), out_dir)
 
 
 def train_boosted_trees_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -417,4 +439,4 @@ def train_boosted_trees_model(spark: SparkSession, data_dir: str, out_dir: str |
     data = training_data(spark, data_dir, out_dir)
     _, model = tune_boosting(data)
     save_model(model, spark, "boosted_trees", out_dir)
-    return evaluate_and_store(spark, model, data, "boosted_trees", _top_importances(model, data.features), out_dir)
+    return evaluate_and_store(spark, model, data, "boosted_trees", _top_tree_attributions(model, data), out_dir)
