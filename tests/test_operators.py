@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.operators.neighbours import nearest_neighbours
-from wardflow.operators.quantiles import _distributed_quantiles, exact_quantiles
+from wardflow.operators.prep import fit_statistics
+from wardflow.operators.quantiles import exact_quantiles
 from wardflow.operators.ranking import running_totals
 from wardflow.operators.sampling import smote, split_quotas, stratified_folds, stratified_split
 from wardflow.operators.stats import chi_square_upper, student_t_two_sided
@@ -25,12 +26,9 @@ def grouped(spark):
     return spark.createDataFrame(rows, "g string, v double")
 
 
-@pytest.mark.parametrize("path", ["in_task", "distributed"])
-def test_exact_quantiles_match_numpy(grouped, path):
-    if path == "in_task":
-        got = exact_quantiles(grouped, ["g"], "v", PROBS).toPandas()
-    else:
-        got = _distributed_quantiles(grouped, ["g"], "v", PROBS, buckets=8).toPandas()
+@pytest.mark.parametrize("buckets", [64, 8])
+def test_exact_quantiles_match_numpy(grouped, buckets):
+    got = exact_quantiles(grouped, ["g"], "v", PROBS, buckets).toPandas()
     data = grouped.toPandas()
     assert len(got) == data["g"].nunique() * len(PROBS)
     for (g, p), value in got.set_index(["g", "p"])["value"].items():
@@ -41,6 +39,27 @@ def test_exact_quantiles_match_numpy(grouped, path):
             assert value == pytest.approx(float(np.percentile(vals, p * 100)), abs=1e-12)
 
 
+def test_quantiles_of_a_group_without_a_key(spark):
+    rows = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 5.0)], "g string, v double")
+    got = exact_quantiles(rows, ["g"], "v", [0.5]).collect()
+    assert {(r.g, r.p, r.value) for r in got} == {(None, 0.5, 1.5), ("a", 0.5, 5.0)}
+
+
+def test_fitted_statistics_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    columns = {"normal": rng.normal(size=301), "two": np.array([3.0, 8.0]), "constant": np.full(9, 2.5), "rare": np.repeat([0.0, 1.0], [999, 1])}
+    rows = [(f, float(v)) for f, values in columns.items() for v in values]
+    rows += [(f, None) for f in [*columns, "empty"] for _ in range(5)]
+    got = {r.feature: r for r in fit_statistics(spark.createDataFrame(rows, "feature string, value double")).collect()}
+    assert got.keys() == columns.keys()
+    for f, values in columns.items():
+        low, high = np.percentile(values, [1, 99])
+        clipped = np.clip(values, low, high) if low < high else values
+        filled = np.concatenate([clipped, np.full(5, np.median(clipped))])
+        want = (len(values), low, high, low < high, np.median(clipped), filled.mean(), filled.std())
+        assert tuple(got[f])[1:] == pytest.approx(want, abs=1e-12)
+
+
 @pytest.mark.parametrize("block", [1024, 8])
 def test_nearest_neighbours_match_brute_force(spark, block):
     rng = np.random.default_rng(5)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.quantiles import exact_quantiles, wide_quantiles
+from wardflow.session import materialize
 
 
 def missingness(long: DataFrame, k: int = 15) -> DataFrame:
@@ -36,24 +37,19 @@ def empty_features(long: DataFrame) -> DataFrame:
     return long.groupBy("feature").agg(F.count("value").alias("n")).filter(F.col("n") == 0).select("feature")
 
 
-def fit_statistics(long: DataFrame, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
-    """Per feature with a value: p_lo / p_hi clip bounds, the median after clipping, then the mean
-    and population std after filling nulls with that median.
+def fit_statistics(long: DataFrame, tail: float = 0.01) -> DataFrame:
+    """Per feature with a value: the clip bounds ``p1`` and ``p99`` that cut off ``tail`` at each end, the
+    median, then the mean and population std after clipping and filling nulls with that median.
 
-    A feature is clipped only when it has more than one distinct value and ``p_lo < p_hi``.
+    A feature is clipped only when its bounds differ. The median lies between them, so clipping does not
+    move it and one pass gives all three.
     """
-    vals = long.filter(F.col("value").isNotNull())
-    q = wide_quantiles(exact_quantiles(vals, ["feature"], "value", [lo, hi]), ["feature"], [lo, hi], ["p1", "p99"])
-    prof = vals.groupBy("feature").agg(F.count(F.lit(1)).alias("non_null"), F.count_distinct("value").alias("_d"))
-    bounds = prof.join(q, "feature", "inner").withColumn("clipped", (F.col("_d") > 1) & (F.col("p1") < F.col("p99")))
-    clipped = clip(vals, bounds)
-    med = wide_quantiles(exact_quantiles(clipped, ["feature"], "value", [0.5]), ["feature"], [0.5], ["median"])
-    stats = bounds.join(med, "feature", "inner")
-    filled = fill(clip(long.join(stats.select("feature"), "feature", "left_semi"), stats), stats)
-    moments = filled.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
-    return stats.join(moments, "feature", "inner").select(
-        "feature", F.col("non_null").cast("bigint"), "p1", "p99", "clipped", "median", "mean", "std"
-    )
+    probs = [tail, 0.5, 1 - tail]
+    q = wide_quantiles(exact_quantiles(long, ["feature"], "value", probs), ["feature"], probs, ["p1", "median", "p99"])
+    counts = long.groupBy("feature").agg(F.count("value").alias("non_null")).filter("non_null > 0")
+    stats = materialize(counts.join(q, "feature").withColumn("clipped", F.col("p1") < F.col("p99")))  # a row for each feature
+    moments = fill(clip(long, stats), stats).groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
+    return stats.join(moments, "feature").select("feature", "non_null", "p1", "p99", "clipped", "median", "mean", "std")
 
 
 def clip(long: DataFrame, stats: DataFrame) -> DataFrame:

@@ -1,41 +1,51 @@
 """Exact and approximate quantiles per group, without holding a group's values in one task.
 
 ``exact_quantiles`` gives numpy's linear interpolation (position ``p * (n - 1)`` in the sorted
-non-null values). Values are reduced to (value, multiplicity) rows, ordered buckets come from a
-bounded-memory sketch (``percentile_approx``), running counts are built bucket by bucket, and
-each requested rank is looked up with a join against a table of a few targets per group.
+non-null values). Values are reduced to (value, multiplicity) rows, a bounded-memory sketch
+(``percentile_approx``) cuts them into ordered buckets, running counts are built bucket by bucket,
+and only the values at the requested positions are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.ranking import running_totals
 
 
-def exact_quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    buckets: int = 64,
-    max_in_task: int = 2_000_000,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], buckets: int = 64) -> DataFrame:
     """``(by..., p, value)`` for every group and probability; null when a group has no value.
 
-    Groups with no non-null value still get rows (with null values) if they occur in ``df``.
-    When the largest group is checked to hold at most ``max_in_task`` values, Spark's exact
-    ``percentile`` aggregate (which keeps a group's values in one task) is used; larger groups take
-    the distributed path.
+    Groups with no non-null value still get rows (with null values) if they occur in ``df``, and so
+    does a group whose key is null.
     """
-    by = list(by)
-    largest = df.groupBy(*by).agg(F.count(value).alias("_c")).agg(F.max("_c")).first()[0] or 0
-    if largest <= max_in_task:
-        return _in_task_quantiles(df, by, value, probs)
-    return _distributed_quantiles(df, by, value, probs, buckets)
+    # Struct keys compare null fields as equal, so the joins below keep groups with a null key.
+    key, v = F.struct(*by).alias("_key"), F.col(value).cast("double").alias("_v")
+    counts = df.select(key, v).groupBy("_key", "_v").agg(F.count("_v").alias("_m"))
+    groups = counts.groupBy("_key").agg(
+        F.sum("_m").alias("_n"), F.percentile_approx("_v", [i / buckets for i in range(1, buckets)], 10000).alias("_bounds")
+    )
+    bucket = F.size(F.filter("_bounds", lambda b: b < F.col("_v")))
+    valued = counts.filter("_v is not null").join(groups, "_key").select("_key", "_v", "_m", "_n", bucket.alias("_b"))
+    counted = running_totals(valued, ["_key"], [F.col("_v")], {"_end": F.col("_m")}, F.col("_b"))
+
+    def place(p: float) -> Column:
+        return F.lit(float(p)) * (F.col("_n") - 1)
+
+    wanted = F.array_distinct(F.array(*[f(place(p)) for p in probs for f in (F.floor, F.ceil)]))
+    here = F.filter(wanted, lambda r: (r >= F.col("_end") - F.col("_m")) & (r < F.col("_end")))
+    found = counted.select("_key", "_v", F.explode(here).alias("_rank"))
+    at = found.groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))  # two ranks for each probability
+
+    def interpolated(p: float) -> Column:
+        low, high = F.col("_at")[F.floor(place(p))], F.col("_at")[F.ceil(place(p))]
+        return F.when(low == high, low).otherwise(low + (place(p) - F.floor(place(p))) * (high - low))
+
+    values = groups.join(at, "_key", "left").select("_key.*", F.array(*map(interpolated, probs)).alias("_q"))
+    return _per_prob(values, list(by), probs)
 
 
 def _per_prob(agg: DataFrame, by: list[str], probs: Sequence[float]) -> DataFrame:
@@ -45,48 +55,6 @@ def _per_prob(agg: DataFrame, by: list[str], probs: Sequence[float]) -> DataFram
     return agg.select(*by, F.explode(pairs).alias("_pv")).select(*by, "_pv.p", "_pv.value")
 
 
-def _in_task_quantiles(df: DataFrame, by: list[str], value: str, probs: Sequence[float]) -> DataFrame:
-    agg = df.groupBy(*by).agg(F.percentile(F.col(value).cast("double"), [float(p) for p in probs]).alias("_q"))
-    return _per_prob(agg, by, probs)
-
-
-def _distributed_quantiles(df: DataFrame, by: list[str], value: str, probs: Sequence[float], buckets: int) -> DataFrame:
-    v = F.col(value).cast("double")
-    vals = df.select(*by, v.alias("_v"))
-    counts = vals.filter(F.col("_v").isNotNull()).groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_m"))
-    inner = [i / buckets for i in range(1, buckets)]
-    bounds = vals.groupBy(*by).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", inner, 10000).alias("_bounds"),
-    )
-    with_bounds = counts.join(bounds, by, "inner")
-    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v")))
-    bucketed = with_bounds.withColumn("_b", bucket).drop("_bounds")
-    cum = running_totals(bucketed, by, [F.col("_v")], {"_cum": F.col("_m")}, F.col("_b"))
-
-    targets = bounds.select(*by, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-    pos = F.col("p") * (F.col("_n") - F.lit(1))
-    targets = targets.select(
-        *by, "p", "_n", pos.alias("_pos"), F.floor(pos).cast("bigint").alias("_lo"), F.ceil(pos).cast("bigint").alias("_hi")
-    )
-    hit = cum.join(targets, by, "inner")
-    start = F.col("_cum") - F.col("_m")
-    hit = hit.filter(
-        ((start <= F.col("_lo")) & (F.col("_lo") < F.col("_cum"))) | ((start <= F.col("_hi")) & (F.col("_hi") < F.col("_cum")))
-    )
-    lo_hi = hit.groupBy(*by, "p").agg(
-        F.max(F.when((start <= F.col("_lo")) & (F.col("_lo") < F.col("_cum")), F.col("_v"))).alias("_vlo"),
-        F.max(F.when((start <= F.col("_hi")) & (F.col("_hi") < F.col("_cum")), F.col("_v"))).alias("_vhi"),
-        F.first("_pos").alias("_pos"),
-        F.first("_lo").alias("_lo"),
-    )
-    frac = F.col("_pos") - F.col("_lo")
-    interp = F.when(frac == 0, F.col("_vlo")).otherwise(F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
-    values = lo_hi.select(*by, "p", interp.alias("value"))
-    keys = targets.select(*by, "p")
-    return keys.join(values, by + ["p"], "left").select(*by, "p", "value")
-
-
 def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
     """Sketch quantiles with rank error about ``1 / accuracy`` of the group size (one pass, bounded memory)."""
     by = list(by)

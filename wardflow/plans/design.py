@@ -179,6 +179,16 @@ def preprocessing_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.fit_statistics(_long(spark, data_dir))
 
 
+def preprocessing_statistics_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same statistics fitted on the training split alone, so that no validation or test row has a part in them."""
+    design = materialize(design_table(spark, data_dir))
+    split = stratified_split(design.select(*ROW), "stay_id", LABEL, SEED)
+    train = materialize(design_long(design.join(split.filter("split = 'train'").select(*ROW), ROW, "left_semi")))
+    rows = train.select(*ROW).distinct().agg(F.count("*").alias("train_rows"))
+    stats = prep.fit_statistics(train)
+    return stats.join(F.broadcast(rows)).select("feature", "train_rows", *stats.columns[1:])
+
+
 def empty_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design features without any value (dropped before imputation)."""
     return prep.empty_features(_long(spark, data_dir))
