@@ -1,9 +1,9 @@
 """Append-only, retry-safe tables written from ``foreachBatch``.
 
-Each micro-batch writes its rows under ``epoch=<n>/attempt=<id>``. A batch replayed after a
-failure writes a second attempt of the same epoch; readers keep one attempt per epoch (the
-smallest id among those with data), so a replay never double-counts. Keyed upserts are read as
-"latest epoch per key" (merge on read).
+Each micro-batch writes its rows under ``rows/epoch=<n>/attempt=<id>``, then one row to ``commits``.
+A batch replayed after a failure writes a second attempt of the same epoch. Readers keep one committed
+attempt per epoch, so a replay never double-counts and a half-written attempt is never read. Keyed
+upserts are read as "latest epoch per key" (merge on read).
 """
 
 from __future__ import annotations
@@ -29,21 +29,25 @@ class EpochLog:
         return StructType.fromDDL(self.ddl)
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        """Write one batch's rows as a new attempt of ``epoch``."""
-        target = f"{self.path}/epoch={int(epoch)}/attempt={uuid.uuid4().hex}"
+        """Write one batch's rows as a new attempt of ``epoch`` and commit it."""
+        attempt = uuid.uuid4().hex
+        target = f"{self.path}/rows/epoch={int(epoch)}/attempt={attempt}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
+        commit = self.spark.range(1).select(F.lit(int(epoch)).cast("long").alias("epoch"), F.lit(attempt).alias("attempt"))
+        commit.write.mode("append").parquet(f"{self.path}/commits")
 
     def read(self) -> DataFrame:
         """Every committed row, one attempt per epoch; columns plus ``epoch``."""
         full = StructType.fromDDL(f"{self.ddl}, epoch bigint, attempt string")
         try:
-            df = self.spark.read.schema(full).parquet(self.path)
+            commits = self.spark.read.schema("epoch bigint, attempt string").parquet(f"{self.path}/commits")
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":  # only a table that was never written is empty
                 raise
             return self.spark.createDataFrame([], full).drop("attempt")
-        chosen = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-        return df.join(chosen, ["epoch", "attempt"], "left_semi").drop("attempt")
+        chosen = commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+        rows = self.spark.read.schema(full).parquet(f"{self.path}/rows")
+        return rows.join(chosen, ["epoch", "attempt"], "left_semi").drop("attempt")
 
     def latest(self, key: list[str]) -> DataFrame:
         """Rows of each key from the latest epoch that wrote it (an upsert by ``key``)."""
