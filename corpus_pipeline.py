@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.llm.decontamination import drop_contaminated
-from wardflow.llm.mixture import count_words, sample_to_targets, topic_by_marks
+from wardflow.llm.mixture import SAMPLE_SHARE, count_words, sample_to_targets, topic_by_marks
 from wardflow.llm.near_duplicates import keep_one_of_each
 from wardflow.llm.quality_cascade import keep_good_documents
 from wardflow.llm.slot_sharding import assign_shards
@@ -35,7 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents towards flatter source, language and topic shares."""
     weighed = docs.withColumns({"topic": topic_by_marks(), "tokens": count_words()})
-    return sample_to_targets(weighed).select(*docs.columns)
+    return sample_to_targets(weighed, share=SAMPLE_SHARE).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -221,3 +221,19 @@ def test_mixture_meets_its_targets(spark, empty):
     got = mixture.sample_to_targets(docs, {"source": {"a": 0.5, "b": 0.5}}).groupBy("source").count().collect()
     assert got[0]["count"] == pytest.approx(got[1]["count"], rel=0.08)
     assert mixture.sample_to_targets(empty.withColumn("tokens", F.lit(1)), {"source": 0.7}).count() == 0
+
+
+def test_a_rare_document_does_not_shrink_the_mixture(spark):
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") == 0, "new").when(F.col("id") % 5 == 0, "b").otherwise("a").alias("source"),
+        F.when(F.col("id") % 4 == 0, "x").otherwise("y").alias("lang"),
+        F.lit(5).alias("tokens"),
+    )
+    margins = {"source": 0.7, "lang": 0.8}
+    common = docs.filter("source <> 'new'")
+    assert mixture.sample_to_targets(docs, margins).count() >= 0.98 * mixture.sample_to_targets(common, margins).count()
+    for share in (0.3, 0.7, 0.95, 1.0):
+        got = mixture.sample_to_targets(docs, margins, share=share)
+        assert got.count() == pytest.approx(share * 20_000, rel=0.03)
+        assert got.filter("sampling_rate > 1").isEmpty()
