@@ -237,3 +237,28 @@ def test_a_rare_document_does_not_shrink_the_mixture(spark):
         got = mixture.sample_to_targets(docs, margins, share=share)
         assert got.count() == pytest.approx(share * 20_000, rel=0.03)
         assert got.filter("sampling_rate > 1").isEmpty()
+
+
+@pytest.mark.parametrize("n_words", [8, 11, 15, 38, 60])
+def test_decontamination_recall_at_the_edit_limit(n_words):
+    """Made-up items with as many random edits as the limit allows."""
+    rng = random.Random(n_words)
+    items = [(i, prose(rng, n_words, 400)) for i in range(200)]
+
+    def edited(text):
+        text = list(decontamination.normal_text(text))
+        for k in sorted(rng.sample(range(len(text)), len(text) // 5), reverse=True):
+            text[k : k + 1] = rng.choice([["q"], [], [text[k], "q"]])
+        return "".join(text)
+
+    texts = [decontamination.normal_text(f"{prose(rng, 30, 400)} {edited(t)} {prose(rng, 30, 400)}") for _, t in items]
+    found = {(r, i) for r, i, _ in decontamination.ItemIndex(items).matches(texts)}
+    assert sum((i, i) in found for i, _ in items) >= 0.98 * len(items)
+
+
+def test_decontamination_searches_long_texts_in_pieces(monkeypatch):
+    rng = random.Random(5)
+    items = [(i, prose(rng, 20, 400)) for i in range(40)]
+    text = " ".join(f"{t} {prose(rng, 7, 400)}" for _, t in items)
+    monkeypatch.setattr(decontamination, "PIECE", 300)
+    assert set(decontamination.ItemIndex(items).matches(["", text])) == {(1, i, 0) for i in range(40)}

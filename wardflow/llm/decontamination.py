@@ -1,68 +1,37 @@
-"""Benchmark items inside documents, found by an embedding of edit distance.
+"""Benchmark items inside documents, found by short strings that they share.
 
-A random walk over the words of a window copies each word and moves on or stays, as a hash of the word and the step
-decides. Two windows that differ by few edits give copies that differ in few places, so samples of a few places often
-agree. Windows that agree with an item in one sample are compared with it by exact edit distance.
+An edit breaks only the strings of ``q`` characters around it, so a close variant of an item keeps some of them, all in
+about the same place. How many it keeps at the edit limit follows from the item's length. Places in a document with that
+many are compared with the item by exact edit distance.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.buffers import row_slices, span_hashes, text_buffer, words
+from wardflow.llm.buffers import row_slices
 from wardflow.llm.tables import read_corpus_table
 
 #: Least share of an item's characters that a document must match.
 SIMILARITY = 0.8
-#: Documents' windows start at every fourth word. Items start at each word, so one of them meets any window.
-STRIDE = 4
-#: Walks, their steps, which pass half as many words, and the places in a sample of a walk.
-WALKS, STEPS, PLACES = 3, 20, 5
-#: Chance that one place agrees between two windows at the least similarity, and the share of items to be found.
-AGREEMENT, RECALL = 0.6, 0.995
-#: Windows of a document that lie in an item of usual length.
-WINDOWS = 4
-#: Least share of a walk's places in which two windows agree, as an estimate of their edit distance.
-LEAST_AGREEMENT = 0.5
+#: Share of the variants at the edit limit that must be found, for edits at random places.
+RECALL = 0.995
+#: Lengths of shared strings, and how many of them a variant must keep for a length to be used. Three characters are
+#: short enough for any item: even with edits at the worst places some strings stay whole.
+LENGTHS, LEAST_KEPT = (8, 7, 6, 5, 4, 3), 8
 #: Items shorter than this many words are in many clean texts and mark none.
 LEAST_WORDS = 8
 #: Items that one pass over the documents takes along. More items take more passes.
 ITEMS_PER_PASS = 20_000
-
-
-def samples_per_walk() -> int:
-    """Samples that find an item with the wanted recall."""
-    needed = math.log(1 - RECALL) / math.log(1 - AGREEMENT**PLACES)
-    return math.ceil(needed / WINDOWS / WALKS)
-
-
-def walks(hashes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """The copied words of each walk, a row for each start; walks may run on into the next text."""
-    padded = np.concatenate([hashes, np.zeros(STEPS, np.uint64)])
-    for walk in range(WALKS):
-        copied = np.empty((STEPS, len(starts)), np.uint64)
-        at = starts.astype(np.int64)
-        for step in range(STEPS):
-            copied[step] = padded[at]
-            at += ((copied[step] >> np.uint64(walk * STEPS + step)) & np.uint64(1)).view(np.int64)
-        yield copied
-
-
-def sample_keys(copied: np.ndarray) -> Iterator[np.ndarray]:
-    """A hash of each sample of a walk's places."""
-    rng = np.random.default_rng(100)
-    for _ in range(samples_per_walk()):
-        key = np.zeros(copied.shape[1], np.uint64)
-        # One place from each stretch of the walk, so that a word copied several times seldom counts twice.
-        for place in np.arange(PLACES) * (STEPS // PLACES) + rng.integers(STEPS // PLACES, size=PLACES):
-            key = key * np.uint64(0x9E3779B97F4A7C15) + copied[place]
-        yield key
+#: Characters of text that are searched at a time. Longer texts are cut into pieces that overlap by more than an item.
+PIECE = 1 << 18
 
 
 def normal_text(text: str | None) -> str:
@@ -89,54 +58,134 @@ def nearest_part(item: str, text: str) -> int:
     return best
 
 
+def edit_limit(n: int) -> int:
+    """Most edits of an item of ``n`` characters."""
+    return int(n * (1 - SIMILARITY) + 1e-9)
+
+
+@lru_cache(maxsize=None)
+def _kept_strings(n: int) -> dict[int, int]:
+    rng = np.random.default_rng(n)
+    whole = np.ones((2000, n), np.int64)
+    np.put_along_axis(whole, rng.random((2000, n)).argsort(axis=1)[:, : edit_limit(n)], 0, axis=1)
+    upto = np.cumsum(np.pad(whole, ((0, 0), (1, 0))), axis=1)
+    return {q: int(np.quantile((upto[:, q:] - upto[:, :-q] == q).sum(axis=1), 1 - RECALL, method="lower")) for q in LENGTHS if q <= n}
+
+
+def string_length(n: int) -> tuple[int, int]:
+    """The length of shared strings for an item of ``n`` characters, and how many a variant keeps with the wanted recall."""
+    # Longer items keep more, so the count of a slightly shorter one holds too.
+    kept = _kept_strings(min(n - n % max(1, n // 16), 2000))
+    return next(((q, k) for q, k in kept.items() if k >= LEAST_KEPT), (LENGTHS[-1], max(1, kept.get(LENGTHS[-1], 1))))
+
+
+def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts, and the index of each text's first one (one more at the end)."""
+    return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32), np.cumsum([0, *map(len, texts)])
+
+
+def string_hashes(characters: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the ``q`` characters from each place on."""
+    n = max(0, len(characters) - q + 1)
+    out = np.zeros(n, np.uint64)
+    for k in range(q):
+        out += characters[k : k + n]
+        out *= np.uint64(0x9E3779B97F4A7C15)
+    return out ^ (out >> np.uint64(32))
+
+
+class SharedStrings:
+    """Places of all strings of ``q`` characters in some items."""
+
+    def __init__(self, q: int, numbers: list[int], items: list[str], least: list[int]):
+        self.q, self.numbers, self.least = q, np.array(numbers), np.array(least)
+        characters, first = code_points(items)
+        hashes = string_hashes(characters, q)
+        owner = np.repeat(np.arange(len(items)), np.diff(first))[: len(hashes)]
+        inside = np.arange(len(hashes)) + q <= first[owner + 1]
+        order = np.flatnonzero(inside)[np.argsort(hashes[inside], kind="stable")]
+        self.owner, self.offset = owner[order], order - first[owner[order]]
+        self.hashes, start, size = np.unique(hashes[order], return_index=True, return_counts=True)
+        self.start, self.size = start, size
+        self.known = np.zeros(1 << 20, bool)
+        self.known[self._slot(self.hashes)] = True
+        self.width = np.array([max(1, edit_limit(len(t))) for t in items])
+        self.longest = max(map(len, items))
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64((1 << 20) - 1)).view(np.int64)
+
+    def places(self, characters: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item and range of characters in which it may begin, wherever enough of its strings are."""
+        hashes = string_hashes(characters, self.q)
+        at = np.flatnonzero(self.known[self._slot(hashes)])
+        found = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        same = self.hashes[found] == hashes[at]
+        at, found = at[same], found[same]
+        size = self.size[found]
+        string = np.arange(size.sum()) + np.repeat(self.start[found] - np.cumsum(size) + size, size)
+        owner = self.owner[string]
+        begin = np.repeat(at, size) - self.offset[string] + self.longest
+        # Edits move the strings of a variant by at most the edit limit, so two neighbouring bins hold them all.
+        span = len(characters) + self.longest + 2
+        bins, count = np.unique(owner * span + begin // self.width[owner], return_counts=True)
+        if not len(bins):
+            return
+        next_to = np.append(bins[1:] == bins[:-1] + 1, False)
+        count = count + np.where(next_to, np.append(count[1:], 0), 0)
+        bins = bins[count >= self.least[bins // span]]
+        for run in np.split(bins, np.flatnonzero(np.diff(bins) > 1) + 1) if len(bins) else ():
+            item, low = divmod(int(run[0]), span)
+            width = int(self.width[item])
+            low = low * width - self.longest
+            yield int(self.numbers[item]), low, low + (len(run) + 1) * width
+
+
 class ItemIndex:
-    """Samples of the walks from every word of a set of items."""
+    """Items by the strings in them."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(i, t) for i, text in items if len((t := normal_text(text)).split()) >= LEAST_WORDS]
-        data, offsets = text_buffer(pa.array([t for _, t in self.items], pa.string()))
-        starts, ends, first = words(data, offsets)
-        self.owner = np.repeat(np.arange(len(self.items)), np.diff(first))
-        self.offset = starts - offsets[:-1][self.owner]
-        self.walks = []
-        for copied in walks(span_hashes(data, starts, ends), np.arange(len(starts))):
-            orders = [(key[order], order) for key in sample_keys(copied) for order in (np.argsort(key, kind="stable"),)]
-            self.walks.append((copied, orders))
+        groups: dict[int, list[tuple[int, str, int]]] = {}
+        for number, (_, text) in enumerate(self.items):
+            q, least = string_length(len(text))
+            groups.setdefault(q, []).append((number, text, least))
+        self.strings = [SharedStrings(q, *map(list, zip(*group))) for q, group in groups.items()]
+        self.overlap = 2 * max((s.longest for s in self.strings), default=0)
+
+    def pieces(self, texts: list[str]) -> Iterator[list[tuple[int, str]]]:
+        """Rows and texts, or parts of long ones, in lists of bounded size."""
+        held, size = [], 0
+        for r, text in enumerate(texts):
+            for at in range(0, max(1, len(text)), PIECE):
+                part = text[at : at + PIECE + self.overlap]
+                if held and size + len(part) > PIECE:
+                    yield held
+                    held, size = [], 0
+                held.append((r, part))
+                size += len(part)
+        if held:
+            yield held
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
         """Row, item and edit distance of every item in texts of normal form."""
-        if not self.items:
-            return
-        data, offsets = text_buffer(pa.array(texts, pa.string()))
-        starts, ends, first = words(data, offsets)
-        row = np.repeat(np.arange(len(texts)), np.diff(first))
-        at = np.flatnonzero((np.arange(len(starts)) - first[:-1][row]) % STRIDE == 0)
-        found = set()
-        for copied, (known, orders) in zip(walks(span_hashes(data, starts, ends), at), self.walks):
-            for key, (keys, order) in zip(sample_keys(copied), orders):
-                low = np.searchsorted(keys, key, "left")
-                hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == key)
-                size = np.searchsorted(keys, key[hit], "right") - low[hit]
-                window = np.repeat(hit, size)
-                place = order[np.arange(len(window)) - np.repeat(np.cumsum(size) - size - low[hit], size)]
-                near = (copied[:, window] == known[:, place]).mean(axis=0) >= LEAST_AGREEMENT
-                window, place = at[window[near]], place[near]
-                begin = starts[window] - offsets[row[window]] - self.offset[place]
-                found.update(zip(row[window].tolist(), self.owner[place].tolist(), begin.tolist()))
         best: dict[tuple[int, int], int] = {}
-        tried: dict[tuple[int, int], list[int]] = {}
-        for r, i, begin in sorted(found):
-            item = self.items[i][1]
-            allowed = int(len(item) * (1 - SIMILARITY) + 1e-9)
-            if best.get((r, i), allowed + 1) == 0 or any(abs(begin - b) <= allowed // 2 for b in tried.get((r, i), ())):
-                continue
-            tried.setdefault((r, i), []).append(begin)
-            # Positions are bytes, edits are characters: a window of bytes with room for both is decoded.
-            size = len(item.encode())
-            raw = texts[r].encode()[max(0, begin - 2 * allowed) : begin + size + 2 * allowed]
-            distance = nearest_part(item, raw.decode("utf-8", "ignore"))
-            if distance <= allowed:
-                best[r, i] = min(distance, best.get((r, i), distance))
+        for held in self.pieces(texts) if self.strings else ():
+            characters, first = code_points([t for _, t in held])
+            for strings in self.strings:
+                for i, low, high in strings.places(characters):
+                    item = self.items[i][1]
+                    allowed = edit_limit(len(item))
+                    low, high = max(0, low - allowed), high + len(item) + allowed
+                    for k in range(int(np.searchsorted(first, low, "right")) - 1, min(len(held), int(np.searchsorted(first, high)))):
+                        r, text = held[k]
+                        part = text[max(0, low - int(first[k])) : high - int(first[k])]
+                        if len(part) < len(item) - allowed or best.get((r, i)) == 0:
+                            continue
+                        distance = nearest_part(item, part)
+                        if distance <= allowed:
+                            best[r, i] = min(distance, best.get((r, i), distance))
         yield from ((r, i, d) for (r, i), d in best.items())
 
 
