@@ -256,6 +256,14 @@ def test_decontamination_recall_at_the_edit_limit(n_words):
     assert sum((i, i) in found for i, _ in items) >= 0.98 * len(items)
 
 
+def test_decontamination_finds_short_items_word_for_word():
+    rng = random.Random(8)
+    items = [(n, prose(rng, n, 10_000)) for n in range(2, 15)] + [(20, "été"), (21, " ")]
+    texts = [f"{prose(rng, n, 10_000)} {t} {prose(rng, 5, 10_000)}" for n, t in items[:13]] + ["un été chaud", "étés", "", items[3][1]]
+    found = set(decontamination.ItemIndex(items).matches(texts))
+    assert found == {(k, k, 0) for k in range(13)} | {(13, 13, 0), (16, 3, 0)}
+
+
 def test_decontamination_searches_long_texts_in_pieces(monkeypatch):
     rng = random.Random(5)
     items = [(i, prose(rng, 20, 400)) for i in range(40)]

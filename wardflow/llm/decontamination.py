@@ -2,7 +2,7 @@
 
 An edit breaks only the strings of ``q`` characters around it, so a close variant of an item keeps some of them, all in
 about the same place. How many it keeps at the edit limit follows from the item's length. Places in a document with that
-many are compared with the item by exact edit distance.
+many are compared with the item by exact edit distance. Items of a few words must be in a document word for word.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.buffers import row_slices
+from wardflow.llm.buffers import row_slices, span_hashes, text_buffer, words
 from wardflow.llm.tables import read_corpus_table
 
 #: Least share of an item's characters that a document must match.
@@ -26,7 +26,7 @@ RECALL = 0.995
 #: Lengths of shared strings, and how many of them a variant must keep for a length to be used. Three characters are
 #: short enough for any item: even with edits at the worst places some strings stay whole.
 LENGTHS, LEAST_KEPT = (8, 7, 6, 5, 4, 3), 8
-#: Items shorter than this many words are in many clean texts and mark none.
+#: Items shorter than this many words are looked up word for word, as close variants of them are in many clean texts.
 LEAST_WORDS = 8
 #: Items that one pass over the documents takes along. More items take more passes.
 ITEMS_PER_PASS = 20_000
@@ -143,17 +143,34 @@ class SharedStrings:
 
 
 class ItemIndex:
-    """Items by the strings in them."""
+    """Items by the strings in them, and short items by their words."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, t) for i, text in items if len((t := normal_text(text)).split()) >= LEAST_WORDS]
+        self.items = [(i, t) for i, text in items if (t := normal_text(text))]
+        self.short: dict[int, dict[int, list[int]]] = {}
         groups: dict[int, list[tuple[int, str, int]]] = {}
         for number, (_, text) in enumerate(self.items):
-            q, least = string_length(len(text))
-            groups.setdefault(q, []).append((number, text, least))
+            if (n := text.count(" ") + 1) < LEAST_WORDS:
+                data, offsets = text_buffer(pa.array([text], pa.string()))
+                self.short.setdefault(n, {}).setdefault(int(span_hashes(data, offsets[:1], offsets[1:])[0]), []).append(number)
+            else:
+                q, least = string_length(len(text))
+                groups.setdefault(q, []).append((number, text, least))
         self.strings = [SharedStrings(q, *map(list, zip(*group))) for q, group in groups.items()]
         self.overlap = 2 * max((s.longest for s in self.strings), default=0)
 
+    def word_for_word(self, texts: list[str]) -> Iterator[tuple[int, int]]:
+        """Row and number of every short item in texts of normal form."""
+        data, offsets = text_buffer(pa.array(texts, pa.string()))
+        starts, ends, first = words(data, offsets)
+        row = np.repeat(np.arange(len(texts)), np.diff(first))
+        for n, known in self.short.items():
+            begin, end = starts[: max(0, len(starts) - n + 1)], ends[n - 1 :]
+            hashes = span_hashes(data, begin, end)
+            for k in np.flatnonzero(np.isin(hashes, np.array(list(known), np.uint64)) & (row[: len(begin)] == row[n - 1 :])):
+                text = data[begin[k] : end[k]].tobytes().decode()
+                yield from ((int(row[k]), i) for i in known[int(hashes[k])] if self.items[i][1] == text)
+
     def pieces(self, texts: list[str]) -> Iterator[list[tuple[int, str]]]:
         """Rows and texts, or parts of long ones, in lists of bounded size."""
         held, size = [], 0
@@ -170,7 +187,7 @@ class ItemIndex:
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
         """Row, item and edit distance of every item in texts of normal form."""
-        best: dict[tuple[int, int], int] = {}
+        best = dict.fromkeys(self.word_for_word(texts), 0) if self.short else {}
         for held in self.pieces(texts) if self.strings else ():
             characters, first = code_points([t for _, t in held])
             for strings in self.strings:
@@ -193,7 +210,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that contain a benchmark item or a close variant: ``doc_id, item_id, distance, similarity``.
 
     ``distance`` is the edit distance between the item and the nearest part of the document, both in lower case with
-    single spaces; one row for each such pair. Null, empty and very short texts on either side match nothing.
+    single spaces; one row for each such pair. Items of fewer than eight words match only whole words without an edit.
+    Null and empty texts on either side match nothing.
     Repeated rows of ``docs`` repeat their matches. Items travel to the documents in bounded blocks, so documents are never
     shuffled.
     """
