@@ -270,3 +270,18 @@ def test_decontamination_searches_long_texts_in_pieces(monkeypatch):
     text = " ".join(f"{t} {prose(rng, 7, 400)}" for _, t in items)
     monkeypatch.setattr(decontamination, "PIECE", 300)
     assert set(decontamination.ItemIndex(items).matches(["", text])) == {(1, i, 0) for i in range(40)}
+
+
+def test_links_of_large_buckets_and_repeated_rows_count_once(spark, monkeypatch):
+    rng = random.Random(12)
+    pairs = [(2 * i, prose(rng, 120, 900)) for i in range(20)]
+    rows = [row for i, t in pairs for row in [(i, t), (i + 1, t + " end")]]
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 150)  # two blocks for each pair
+
+    def classes(rows):
+        got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+        return {(r.doc_id, r.class_id, r.n_links) for r in got.collect()}
+
+    assert classes(rows) == {(i + k, i, 1) for i, _ in pairs for k in (0, 1)}
+    # The first document is there three times: each row is linked with the two others and the near copy.
+    assert classes(rows[:2] + rows[:1] * 2) == {(0, 0, 3), (1, 0, 3)}

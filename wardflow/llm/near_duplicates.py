@@ -109,18 +109,23 @@ def shared_counts(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.nd
     return shared[at[: len(a)], at[len(a) :]].astype(np.int64)
 
 
-def linked_pairs(signature: np.ndarray, sets: list[np.ndarray], block: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of two blocks, or within one, that reach the similarity and meet in no band before ``band``."""
-    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    found = []
+def linked_pairs(
+    signature: np.ndarray, sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, band: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a member in ``first`` and one in ``second`` that reach the similarity and meet in no band before ``band``.
+
+    Both name the members of a block; members in both are paired with each other once.
+    """
+    left, right = np.flatnonzero(first), np.flatnonzero(second)
+    found = [np.zeros((2, 0), np.int64)]
     for rows in np.array_split(left, max(1, len(left) * len(right) // 50_000)):
         same = signature[rows][:, None, :] == signature[right][None, :, :]
         bands = same.reshape(len(rows), len(right), BANDS, ROWS).all(axis=3)
         i, j = np.nonzero(bands[:, :, band] & ~bands[:, :, :band].any(axis=2))
         found.append(np.stack([rows[i], right[j]]))
     a, b = np.concatenate(found, axis=1)
-    if block.min() == block.max():
-        a, b = a[a < b], b[a < b]
+    once = ~(first[b] & second[a]) | (a < b)
+    a, b = a[once], b[once]
     agreed = np.zeros(len(a), np.int64)
     for n, least in least_agreements().items():
         agreed += (signature[a, n - STEP : n] == signature[b, n - STEP : n]).sum(axis=1)
@@ -168,7 +173,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, bounds = shingle_sets(batch.column("text"))
         sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
         rows = [s.tobytes() for s in signatures(shingles, bounds)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary()), pa.array(sets, pa.binary())], ["rep", "signature", "shingles"])
+        same = [blake2b(s, digest_size=16).digest() for s in sets]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *(pa.array(x, pa.binary()) for x in (same, rows, sets))], ["rep", "same", "signature", "shingles"]
+        )
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,12 +184,16 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signature = np.stack([np.frombuffer(s.as_buffer(), np.uint32) for s in group["signature"]])
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
         ids, copies = group["rep"].to_numpy(), group["copies"].to_numpy()
-        a, b = linked_pairs(signature, sets, group["block"].to_numpy(), group["band"][0].as_py())
+        block, low, high = (group[c].to_numpy() for c in ("block", "low", "high"))
+        a, b = linked_pairs(signature, sets, block == low, block == high, group["band"][0].as_py())
         if len(a):
             links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
             has = links > 0
             root = smallest_linked(len(ids), a, b, ids)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[has]), pa.array(links[has].astype(np.int64)), pa.array(root[has])], ["rep", "links", "root"])
+            same = group["same"].combine_chunks().filter(pa.array(has))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[has]), same, pa.array(links[has].astype(np.int64)), pa.array(root[has])], ["rep", "same", "links", "root"]
+            )
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -196,10 +208,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sketches = materialize(docs.mapInArrow(_sketch, "doc_id long, same binary, n_shingles long, bands array<long>"))
     classes = sketches.groupBy("same").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     reps = sketches.join(classes.select(F.col("rep").alias("doc_id"), "same", "copies"), ["doc_id", "same"]).dropDuplicates(["doc_id", "same"])
-    met = reps.select(F.col("doc_id").alias("rep"), "copies", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    met = reps.select(F.col("doc_id").alias("rep"), "same", "copies", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     buckets = (
         met.groupBy("bucket", "band")
-        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("rep")).alias("members"))
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("same")).alias("members"))
         .filter("n > 1")
         # A bucket with the members of an earlier band's bucket has no pair of its own.
         .groupBy("n", "members")
@@ -208,20 +220,28 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
     members = materialize(
         met.join(buckets, ["bucket", "band"]).select(
-            "rep", "copies", "bucket", "band", "blocks", F.pmod(F.xxhash64("rep", "bucket"), "blocks").cast("int").alias("block")
+            "rep", "same", "copies", "bucket", "band", "blocks", F.pmod(F.xxhash64("rep", "bucket"), "blocks").cast("int").alias("block")
         )
     )
-    sets = docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").mapInArrow(_sets, "rep long, signature binary, shingles binary")
+    sets = docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").mapInArrow(
+        _sets, "rep long, same binary, signature binary, shingles binary"
+    )
+    # A document's repeated rows are among its copies already.
+    sets = sets.dropDuplicates(["rep", "same"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    tasks = members.select("*", other).select(
-        "rep", "copies", "band", "block", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("task")
+    blocks = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    tasks = members.select("*", other).withColumns(blocks).select(
+        "rep", "same", "copies", "band", "block", "low", "high", F.xxhash64("bucket", "low", "high").alias("task")
     )
     found = materialize(
-        tasks.join(sets, "rep").repartition("task").sortWithinPartitions("task").mapInArrow(_solve, "rep long, links long, root long")
+        tasks.join(sets, ["rep", "same"])
+        .repartition("task")
+        .sortWithinPartitions("task")
+        .mapInArrow(_solve, "rep long, same binary, links long, root long")
     )
     roots = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
-    linked = found.groupBy("rep").agg(F.sum("links").alias("links")).join(roots.withColumnRenamed("node", "rep"), "rep", "left")
-    result = classes.join(linked, "rep", "left").select(
+    linked = found.groupBy("same").agg(F.sum("links").alias("links"))
+    result = classes.join(linked, "same", "left").join(roots.withColumnRenamed("node", "rep"), "rep", "left").select(
         "same",
         F.coalesce("root", "rep").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
