@@ -285,3 +285,11 @@ def test_links_of_large_buckets_and_repeated_rows_count_once(spark, monkeypatch)
     assert classes(rows) == {(i + k, i, 1) for i, _ in pairs for k in (0, 1)}
     # The first document is there three times: each row is linked with the two others and the near copy.
     assert classes(rows[:2] + rows[:1] * 2) == {(0, 0, 3), (1, 0, 3)}
+
+
+def test_account_numbers_end_where_their_country_says():
+    # Published example numbers, not real accounts.
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    text = f"IBAN {british} BIC MIDLGB22, {british} {german} 2024, AB12 {german} EUR, {british}1"
+    found = [text[s.start : s.end] for s in personal_data.find_spans(text) if s.kind == "iban"]
+    assert found == [british, british, german, german]

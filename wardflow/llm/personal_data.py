@@ -31,6 +31,28 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN_LENGTH = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 SECRET = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9_-]{16,128}(?![A-Za-z0-9])")
 
 #: Words within CONTEXT_CHARS before a span that raise or lower the score of its kind.
@@ -75,6 +97,19 @@ def _emails(text: str) -> Iterator[Span]:
         at = m.end()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each account number whose check digits hold; words after it are not part of it."""
+    at = 0
+    while m := IBAN.search(text, at):
+        at = m.start() + 1
+        places = [i for i in range(*m.span()) if text[i] != " "][: IBAN_LENGTH.get(m[0][:2])]
+        end = places[-1] + 1
+        whole = len(places) == IBAN_LENGTH.get(m[0][:2], len(places)) and not re.match("[A-Za-z0-9]", text[end : end + 1])
+        if whole and mod97("".join(text[i] for i in places)):
+            yield m.start(), end
+            at = end
+
+
 def _in_context(kind: str, text: str, start: int) -> float:
     near = text[max(0, start - CONTEXT_CHARS) : start].lower()
     return START_SCORE[kind] + sum(weight for word, weight in CONTEXT[kind].items() if word in near)
@@ -92,9 +127,9 @@ def find_spans(text: str) -> list[Span]:
     for m in PHONE.finditer(text):
         if 10 <= len(_digits(m[0])) <= 15:
             found.append(Span("phone", m.start(), m.end()))
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")) and (score := _in_context("iban", text, m.start())) >= LEAST_SCORE:
-            found.append(Span("iban", m.start(), m.end(), min(score, 1.0)))
+    for start, end in _accounts(text):
+        if (score := _in_context("iban", text, start)) >= LEAST_SCORE:
+            found.append(Span("iban", start, end, min(score, 1.0)))
     for m in SECRET.finditer(text):
         # A key mixes digits and letters; words and plain numbers don't.
         if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and (score := _in_context("secret", text, m.start())) >= LEAST_SCORE:
