@@ -1,8 +1,8 @@
 """Document quality rules applied as a short-circuit cascade.
 
-Each rule is timed and counted on a sample. The rules then run in the order of rows rejected per second, so
-that cheap rules which reject much come first and later rules see few rows. The order never changes
-which documents are kept.
+Each rule is timed and counted on a sample. The rules then run in the order of rows rejected per second. The
+text statistics that they compare are worked out for every row beforehand, so the order saves only comparisons.
+It never changes which documents are kept.
 """
 
 from __future__ import annotations
