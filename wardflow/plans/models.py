@@ -1,8 +1,8 @@
-"""Model training, tuning and scoring with MLlib.
+"""Model training, tuning and scoring.
 
-Training rows are the stored, oversampled train split; every model is a ``PipelineModel`` of a
-``VectorAssembler`` and a classifier, so a reloaded model scores raw feature columns. Tuning fits every
-setting on stratified folds; the fits of a fold run side by side over cached input.
+Training rows are the stored, oversampled train split. Logistic models and the default forest are MLlib pipelines; boosted
+trees and tuned forests are ensembles of ``wardflow.operators.histogram_trees``, which grows all settings and folds of a
+search side by side. Every reloaded model scores raw feature columns. Tuning fits every setting on stratified folds.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import logging
 import math
 import random
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from multiprocessing.pool import ThreadPool
 
@@ -20,7 +20,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import metrics as M
+from wardflow.operators.histogram_trees import BinnedTable, TreeModel, TreeSettings, bin_table, fit_trees, held_out_scores
 from wardflow.operators.sampling import class_weights, stratified_folds
 from wardflow.plans.design import LABEL, SEED, load_split, prepare, stored_splits
-from wardflow.session import materialize, new_output_path
+from wardflow.session import materialize, new_output_path, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -128,22 +129,38 @@ def forest(trees=100, max_depth=0, min_samples_split=2, min_samples_leaf=1, max_
     )
 
 
-def boosted(rounds=100, learning_rate=0.1, max_depth=3, row_subsample=1.0, column_subsample=1.0, gamma=0.0, min_child_weight=1, seed=SEED):
-    """Gradient-boosted trees with log loss. ``gamma`` and ``min_child_weight`` map to their MLlib
-    analogues (``minInfoGain`` on the per-row gain scale, ``minInstancesPerNode``)."""
-    subset = "all" if column_subsample >= 1.0 else str(column_subsample)
-    return GBTClassifier(
-        featuresCol=FEATURES_COL, labelCol="label", lossType="logistic", maxIter=rounds, stepSize=learning_rate,
-        maxDepth=max_depth, subsamplingRate=row_subsample, featureSubsetStrategy=subset,
-        minInfoGain=gamma / 100.0, minInstancesPerNode=int(min_child_weight), seed=seed,
+def boosted(
+    rounds=100, learning_rate=0.1, max_depth=3, row_subsample=1.0, column_subsample=1.0, gamma=0.0, min_child_weight=1, seed=SEED
+) -> TreeSettings:
+    """Gradient-boosted trees with log loss, second-order gains and an L2 penalty of 1 on leaf weights."""
+    return TreeSettings(
+        trees=rounds, learning_rate=learning_rate, max_depth=max_depth, row_subsample=row_subsample, column_subsample=column_subsample,
+        gamma=gamma, min_child_weight=min_child_weight, seed=seed,
     )
 
 
-def fit_pipeline(train: DataFrame, features: list[str], learner) -> PipelineModel:
+def searched_forest(
+    features: int, trees=100, max_depth=0, min_samples_split=2, min_samples_leaf=1, max_features="sqrt", class_weight="balanced", seed=SEED
+) -> TreeSettings:
+    """A forest of the random search; depth 0 sets no limit. Classes are weighed over all rows or anew for each tree's draw."""
+    looked_at = {"sqrt": math.isqrt(features), "log2": int(math.log2(max(features, 2))), "all": features}[max_features]
+    return TreeSettings(
+        boosted=False, trees=trees, max_depth=max_depth, min_samples_split=min_samples_split, min_samples_leaf=min_samples_leaf,
+        node_features=max(1, looked_at), weigh_subsample=class_weight == "balanced_subsample", seed=seed,
+    )
+
+
+def fit_pipeline(train: DataFrame, features: list[str], learner: Estimator | TreeSettings) -> PipelineModel | TreeModel:
+    if isinstance(learner, TreeSettings):
+        return fit_tree_model(bin_table(train, "sample_id", "label", features), learner)
     return Pipeline(stages=[assembler(features), learner]).fit(train)
 
 
-def score(model: PipelineModel, df: DataFrame, name: str, threshold: float = 0.5) -> DataFrame:
+def fit_tree_model(table: BinnedTable, settings: TreeSettings) -> TreeModel:
+    return TreeModel.from_trees(table, settings, fit_trees(table, settings))
+
+
+def score(model: PipelineModel | TreeModel, df: DataFrame, name: str, threshold: float = 0.5) -> DataFrame:
     """Probability of death and the predicted class (``> threshold`` for logistic, else ``>=``)."""
     out = model.transform(df).withColumn("probability_1", positive_probability(df))
     p = F.col("probability_1")
@@ -209,6 +226,20 @@ def refit_best(data: TrainingData, learners: list[Learner], metrics: list[float
     return fit_pipeline(data.train, data.features, learners[best](_weight_sum(data.train)))
 
 
+def search_trees(data: TrainingData, settings: list[TreeSettings]) -> tuple[list[float | None], TreeModel]:
+    """Mean ROC AUC of each setting over the folds, None if a fold has one class only, and the best one fitted on all rows."""
+    table = bin_table(data.train, "sample_id", "label", data.features, "fold")
+    fits = [replace(s, held_out=fold) for s in settings for fold in range(FOLDS)]
+    scores = held_out_scores(table, fits)
+    found = {r["fit"]: r["auc_roc"] for r in M.roc_auc(M.score_steps(scores, ["fit"]), ["fit"]).collect()}
+    metrics = []
+    for i in range(len(settings)):
+        own = [found.get(i * FOLDS + fold) for fold in range(FOLDS)]
+        metrics.append(None if None in own else sum(own) / FOLDS)
+    best = max(range(len(settings)), key=lambda i: (metrics[i] is not None, metrics[i] or 0.0, -i))
+    return metrics, fit_tree_model(table, settings[best])
+
+
 def sample_settings(space: dict, count: int = SEARCH_SETTINGS, seed: int = SEED) -> list[dict]:
     """``count`` distinct settings drawn uniformly from the product of the space, reproducibly."""
     keys = list(space)
@@ -227,8 +258,8 @@ def coefficient_table(model: PipelineModel, features: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def importance_table(model: PipelineModel, features: list[str]) -> DataFrame:
-    imp = model.stages[-1].featureImportances.toArray()
+def importance_table(model: PipelineModel | TreeModel, features: list[str]) -> DataFrame:
+    imp = model.importance() if isinstance(model, TreeModel) else model.stages[-1].featureImportances.toArray()
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame([(f, float(v)) for f, v in zip(features, imp)], "feature string, importance double")
 
@@ -240,12 +271,20 @@ def ranked(rows: list[tuple], metric_index: int) -> list[tuple]:
     return [tuple(row) + (rank[i], rank[i] == 1) for i, row in enumerate(rows)]
 
 
-def save_model(model: PipelineModel, spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+def save_model(model: PipelineModel | TreeModel, spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     path = new_output_path(spark, f"models/{name}", out_dir)
-    model.write().save(path)
+    if isinstance(model, TreeModel):
+        model.save(spark, path)
+    else:
+        model.write().save(path)
     return path
 
 
+def load_model(spark: SparkSession, path: str) -> PipelineModel | TreeModel:
+    """Read a model that ``save_model`` stored; only MLlib's have a folder of metadata."""
+    return PipelineModel.load(path) if path_exists(spark, f"{path}/metadata") else TreeModel.load(spark, path)
+
+
 # ----------------------------------------------------------------------------------- jobs
 
 
@@ -304,10 +343,8 @@ def grid_search_logistic(spark: SparkSession, data_dir: str, out_dir: str | None
 def tune_forest(data: TrainingData):
     """Random search over the forest's settings by cross-validated ROC AUC; returns (table rows, model)."""
     settings = sample_settings(FOREST_SPACE)
-    learners = [lambda _, s=s: forest(**s) for s in settings]
-    metrics = cross_validate(data, learners, roc_auc_evaluator())
-    rows = ranked([(i, *s.values(), m) for i, (s, m) in enumerate(zip(settings, metrics), 1)], 7)
-    return rows, refit_best(data, learners, metrics)
+    metrics, model = search_trees(data, [searched_forest(len(data.features), **s) for s in settings])
+    return ranked([(i, *s.values(), m) for i, (s, m) in enumerate(zip(settings, metrics), 1)], 7), model
 
 
 def random_search_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -325,10 +362,8 @@ def random_search_forest(spark: SparkSession, data_dir: str, out_dir: str | None
 def tune_boosting(data: TrainingData):
     """Random search over the boosting settings by cross-validated ROC AUC; returns (table rows, model)."""
     settings = sample_settings(BOOSTING_SPACE)
-    learners = [lambda _, s=s: boosted(**s) for s in settings]
-    metrics = cross_validate(data, learners, roc_auc_evaluator())
-    rows = ranked([(i, *s.values(), m) for i, (s, m) in enumerate(zip(settings, metrics), 1)], 8)
-    return rows, refit_best(data, learners, metrics)
+    metrics, model = search_trees(data, [boosted(**s) for s in settings])
+    return ranked([(i, *s.values(), m) for i, (s, m) in enumerate(zip(settings, metrics), 1)], 8), model
 
 
 def random_search_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -371,7 +406,7 @@ def score_saved_model(
     design = p.standardized.withColumnRenamed("stay_id", "sample_id")
     parts = []
     for name, path in saved.items():
-        scored = score(PipelineModel.load(path), design, name)
+        scored = score(load_model(spark, path), design, name)
         parts.append(
             scored.select(
                 F.col("sample_id").alias("stay_id"), F.lit(name).alias("model"), F.col(LABEL).cast("int").alias(LABEL),
@@ -412,7 +447,7 @@ def _top_tree_attributions(model: PipelineModel, data: TrainingData, k: int = 20
     from wardflow.operators.treeshap import tree_shap
     from wardflow.plans.explain import shap_importance
 
-    return shap_importance(tree_shap(data.test, "sample_id", data.features, model.stages[-1]), k)
+    return shap_importance(tree_shap(data.test, "sample_id", data.features, model), k)
 
 
 def train_logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

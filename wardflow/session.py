@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders written by ``materialize`` in this process, by the table that reads them.
+_stages: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wardflow") -> SparkSession:
@@ -80,9 +84,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-
-
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a parquet table in the shared checkpoint folder and continue from it.
 
     Used where a derived table is read several times by one job: the plan runs once, later stages
@@ -93,4 +95,14 @@ def materialize(df):
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/wardflow-stages/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stage = spark.read.parquet(path)
+    _stages[stage] = path
+    return stage
+
+
+def discard(stage: DataFrame) -> None:
+    """Remove the folder of a table from ``materialize`` that nothing reads any more; other tables are left alone."""
+    if path := _stages.pop(stage, None):
+        sc = stage.sparkSession.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
