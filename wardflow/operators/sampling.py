@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.neighbours import nearest_neighbours
 from wardflow.operators.ranking import dense_positions, hash_bucket
+from wardflow.session import materialize
 
 
 def largest_remainder(total: int, weights: dict, whole: int) -> dict:
@@ -71,8 +73,6 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int
 
 def class_weights(df: DataFrame, label: str) -> DataFrame:
     """Balanced weight ``n / (classes * n_c)`` per class present."""
-    from pyspark.sql import Window
-
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy()
     return counts.select(
@@ -96,18 +96,21 @@ def smote(
     minority: int,
     k: int = 5,
     seed: int = 42,
+    knn: DataFrame | None = None,
 ) -> DataFrame:
     """``deficit`` synthetic rows of class ``minority``: ``x + u (y - x)`` for a seeded base point x,
     one of its ``k`` nearest minority neighbours y and ``u`` in [0, 1).
 
-    ``points`` holds the minority points only. Synthetic ids are ``-1, -2, ...`` (never a real key).
+    ``points`` holds the minority points only; ``knn`` are their neighbours, if these are known already.
+    Synthetic ids are ``-1, -2, ...`` (never a real key).
     """
     spark = points.sparkSession
     numbered = dense_positions(
         points.withColumn("_h", seeded_hash(seed, key)), [], [F.col("_h"), F.col(key)], hash_bucket(F.col("_h")), "_pos"
     ).drop("_h")
     m = points.count()
-    knn = nearest_neighbours(points.select(key, vec), key, vec, k=k, seed=seed)
+    if knn is None:
+        knn = nearest_neighbours(points.select(key, vec), key, vec, k=k, seed=seed)
     fan = knn.groupBy(key).agg(F.count(F.lit(1)).alias("_nn"))
     j = spark.range(deficit).withColumnRenamed("id", "_j")
     base = F.pmod(seeded_hash(seed, F.lit("base"), "_j"), F.lit(m)) + 1
@@ -127,6 +130,36 @@ def smote(
     )
 
 
+def smote_inside_folds(
+    points: DataFrame, key: str, vec: str, label: str, deficits: dict[int, int], minority: int, k: int = 5, seed: int = 42
+) -> DataFrame:
+    """Synthetic rows for each held-out fold, made from the points outside it alone; ``only`` names that fold.
+
+    ``points`` has one row per key with ``folds``, the folds that its rows lie in. The neighbours are searched once for all
+    folds, with some to spare. If the held-out fold takes too many of some point's neighbours, the search is repeated with
+    twice as many.
+    """
+    n, reach = points.count(), 2 * k + 2
+    outside = {fold: F.size(F.array_remove("folds", fold)) > 0 for fold in deficits}
+    usable = points.agg(*(F.count_if(c) for c in outside.values())).first()
+    others = points.select(F.col(key).alias("neighbour_id"), F.col("folds").alias("_other"))
+    while True:
+        graph = materialize(nearest_neighbours(points.select(key, vec), key, vec, k=reach, seed=seed).join(points.select(key, "folds"), key).join(others, "neighbour_id"))
+        free = {fold: F.size(F.array_remove("_other", fold)) > 0 for fold in deficits}
+        found = points.join(graph.groupBy(key).agg(*(F.count_if(c).alias(f"_n{fold}") for fold, c in free.items())), key, "left")
+        short = [outside[fold] & (F.coalesce(f"_n{fold}", F.lit(0)) < min(k, m - 1)) for fold, m in zip(deficits, usable)]
+        if reach >= n - 1 or not found.filter(reduce(Column.__or__, short)).count():
+            break
+        reach *= 2
+    parts = []
+    for fold, deficit in deficits.items():
+        nearest = Window.partitionBy(key).orderBy("rank")
+        knn = graph.filter(outside[fold] & free[fold]).select(key, "neighbour_id", F.row_number().over(nearest).alias("rank")).filter(F.col("rank") <= k)
+        made = smote(points.filter(outside[fold]).select(key, vec), key, vec, label, deficit, minority, k, seed, knn)
+        parts.append(made.withColumn("only", F.lit(fold)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def arrays_to_long(df: DataFrame, ids: Sequence[str], vec: str, features: Sequence[str]) -> DataFrame:
     """Explode a feature array into ``(ids..., feature, value)`` using the feature name order."""
     names = F.array(*[F.lit(f) for f in features])

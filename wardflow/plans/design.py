@@ -29,9 +29,12 @@ PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
 SEED = 42
 
 
-def design_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort rows with every design feature; ``(stay_id, mortality, row_in_stay)`` identifies a row."""
-    m = load_feature_matrix(spark, data_dir)
+def design_table(spark: SparkSession, data_dir: str, include_current: bool = True) -> DataFrame:
+    """Cohort rows with every design feature; ``(stay_id, mortality, row_in_stay)`` identifies a row.
+
+    Without ``include_current`` the diagnosis history leaves out the stay's own admission.
+    """
+    m = load_feature_matrix(spark, data_dir, include_current)
     w = Window.partitionBy("stay_id", LABEL).orderBy(F.col("deathtime").asc_nulls_first())
     return m.select("stay_id", LABEL, "deathtime", *presets.design_features()).withColumn(
         "row_in_stay", F.row_number().over(w)
@@ -101,6 +104,18 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = SEED) -> Prepared:
     return Prepared(design, long, scaler, standardized, seed)
 
 
+def prepare_without_leaks(spark: SparkSession, data_dir: str, seed: int = SEED) -> Prepared:
+    """Like ``prepare``, but nothing of the current admission's diagnoses or of rows outside the training split is used.
+
+    The statistics are fitted on the training rows and applied to all. Features without a value there are dropped.
+    """
+    design = materialize(design_table(spark, data_dir, include_current=False))
+    split = stratified_split(design.select(*ROW), "stay_id", LABEL, seed)
+    long = materialize(design_long(design.join(split.filter("split = 'train'").select(*ROW), ROW, "left_semi")))
+    scaler = Standardiser.fit(long)
+    return Prepared(design, long, scaler, materialize(scaler.transform(design, ROW)), seed)
+
+
 def with_vector(df: DataFrame, features: list[str], name: str = "x") -> DataFrame:
     """Add the features as one ``array<double>`` column."""
     return df.withColumn(name, F.array(*[F.col(f).cast("double") for f in features]))

@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import metrics as M
 from wardflow.operators.histogram_trees import BinnedTable, TreeModel, TreeSettings, bin_table, fit_trees, held_out_scores
+from wardflow.operators.logistic_grid import LogisticFit, fit_grid
+from wardflow.operators.logistic_grid import held_out_scores as held_out_probabilities
 from wardflow.operators.sampling import class_weights, stratified_folds
-from wardflow.plans.design import LABEL, SEED, load_split, prepare, stored_splits
+from wardflow.plans.design import LABEL, SEED, Prepared, load_split, prepare, stored_splits, with_vector
 from wardflow.session import materialize, new_output_path, path_exists
 
 log = logging.getLogger(__name__)
@@ -82,9 +84,11 @@ class TrainingData:
 
 def training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> TrainingData:
     """Preprocess, store the splits, and reload train (with weights and folds) and test."""
-    p = prepare(spark, data_dir)
-    path = stored_splits(p, out_dir=out_dir)
-    return load_training_data(spark, path, p.scaler.features)
+    return stored_training_data(prepare(spark, data_dir), out_dir)
+
+
+def stored_training_data(p: Prepared, out_dir: str | None = None) -> TrainingData:
+    return load_training_data(p.design.sparkSession, stored_splits(p, out_dir=out_dir), p.scaler.features)
 
 
 def load_training_data(spark: SparkSession, path: str, features: list[str]) -> TrainingData:
@@ -320,16 +324,37 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None =
     return importance_table(model, data.features)
 
 
+def logistic_settings() -> list[tuple[float, str]]:
+    return [(c, p) for c in LOGISTIC_C for p in LOGISTIC_PENALTY]
+
+
+def fold_precisions(rows: DataFrame) -> dict[tuple[float, str, int], float]:
+    """Average precision of every penalty setting on every fold that has deaths and could be left out.
+
+    ``rows`` is as ``fit_grid`` takes it.
+    """
+    features = rows.select(F.size("x")).first()
+    parts = math.ceil(rows.count() * (features[0] if features else 0) * 8 / PARTITION_BYTES)
+    rows = materialize(rows.repartition(max(1, parts)))
+    fits = [LogisticFit(c, p, fold) for c, p in logistic_settings() for fold in range(FOLDS)]
+    scores = materialize(held_out_probabilities(rows, fits, fit_grid(rows, fits)))
+    found = M.average_precision(M.score_steps(scores, ["fit"]), ["fit"]).filter("average_precision is not null").collect()
+    return {(fits[i].c, fits[i].penalty, fits[i].held_out): value for i, value in found}
+
+
 def tune_logistic(data: TrainingData):
     """Grid search over C and penalty by cross-validated average precision; returns (table rows, model)."""
-    settings = [(c, p) for c in LOGISTIC_C for p in LOGISTIC_PENALTY]
-    learners = [partial(logistic, c, p) for c, p in settings]
-    metrics = cross_validate(data, learners, AveragePrecisionEvaluator())
-    if all(m is None for m in metrics):
+    found = fold_precisions(with_vector(data.train, data.features).select("x", "label", "fold"))
+    rows = []
+    for c, p in logistic_settings():
+        own = [found.get((c, p, fold)) for fold in range(FOLDS)]
+        rows.append((c, p, None if None in own else sum(own) / FOLDS))
+    if all(r[2] is None for r in rows):
         log.warning("no setting of the grid could be fitted; fitting l2 with C = 1")
-        order = sorted(settings, key=lambda s: s != (1.0, "l2"))
-        return [(c, p, None, rank, rank == 1) for rank, (c, p) in enumerate(order, 1)], fit_logistic_model(data, 1.0, "l2")
-    return ranked([(c, p, m) for (c, p), m in zip(settings, metrics)], 2), refit_best(data, learners, metrics)
+        rows.sort(key=lambda r: r[:2] != (1.0, "l2"))
+    rows = ranked(rows, 2)
+    c, p = next(r[:2] for r in rows if r[-1])
+    return rows, fit_logistic_model(data, c, p)
 
 
 def grid_search_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
