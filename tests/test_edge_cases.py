@@ -150,7 +150,7 @@ def test_only_a_missing_epoch_log_is_empty(spark, tmp_path):
     from wardflow.streaming.epochs import EpochLog
 
     assert EpochLog(spark, str(tmp_path / "none"), "a int").read().count() == 0
-    (tmp_path / "log").mkdir()
-    (tmp_path / "log" / "part-0.parquet").write_bytes(b"not a table")  # deliberately corrupt
+    EpochLog(spark, str(tmp_path / "log"), "a int").write(spark.range(1).withColumnRenamed("id", "a"), 0)
+    (tmp_path / "log" / "commits" / "part-0.parquet").write_bytes(b"not a table")  # deliberately corrupt
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         EpochLog(spark, str(tmp_path / "log"), "a int").read().count()

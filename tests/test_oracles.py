@@ -19,6 +19,7 @@ CASES = [
     (features.earliest_body_measures, features.EARLIEST_BODY_MEASURES_SQL, ["stay_id"]),
     (features.vital_window_features, features.VITAL_WINDOW_FEATURES_SQL, ["stay_id"]),
     (features.vital_window_features_corrected, features.VITAL_WINDOW_FEATURES_CORRECTED_SQL, ["stay_id"]),
+    (features.hourly_vital_sequences, features.HOURLY_VITAL_SEQUENCES_SQL, ["stay_id", "vital", "hour"]),
     (features.lab_window_features, features.LAB_WINDOW_FEATURES_SQL, ["stay_id"]),
     (features.diagnosis_chapters, features.DIAGNOSIS_CHAPTERS_SQL, None),
     (features.prior_diagnosis_features, features.PRIOR_DIAGNOSIS_FEATURES_SQL, ["stay_id"]),
@@ -30,6 +31,7 @@ CASES = [
     (quality.validate_death_labels, quality.VALIDATE_DEATH_LABELS_SQL, ["stay_id"]),
     (quality.diagnosis_code_quality, quality.DIAGNOSIS_CODE_QUALITY_SQL, ["issue"]),
     (scores.latest_risk_scores, scores.LATEST_RISK_SCORES_SQL, ["stay_id", "model"]),
+    (scores.subgroup_error_analysis, scores.SUBGROUP_ERROR_ANALYSIS_SQL, ["model", "dimension", "subgroup"]),
     (scores.confusion_counts, scores.CONFUSION_COUNTS_SQL, ["model"]),
     (scores.score_calibration, scores.SCORE_CALIBRATION_SQL, ["model", "band"]),
     (scores.threshold_metrics, scores.THRESHOLD_METRICS_SQL, ["model"]),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.ranking import running_totals, score_bucket
+from wardflow.operators.stats import chi_square_upper
 
 
 def predicted_class(score: Column, model: Column | None = None, threshold: float = 0.5, strict_models: Sequence[str] = ("logistic",)) -> Column:
@@ -137,6 +138,46 @@ def roc_auc(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def paired_auc_differences(df: DataFrame, key: str, by: str = "model", label: str = "label", score: str = "score") -> DataFrame:
+    """For each two groups of ``by``, whether their ROC AUC on common keys differs by more than chance (DeLong's test).
+
+    A positive's placement is the share of negatives that score lower, a negative's that of positives that score higher, ties
+    counting half. Running totals over the distinct scores give them all. The variance of the difference comes from the
+    paired placements. Rows with equal labels and scores are counted together first, so that many ties cost little.
+    """
+    one, other = (df.select(key, F.col(by).alias(f"{by}_{s}"), F.col(label).alias("y"), F.col(score).alias(f"s_{s}")) for s in "ab")
+    pair = [f"{by}_a", f"{by}_b"]
+    rows = one.join(other.drop("y"), key).filter(F.col(pair[0]) < F.col(pair[1])).groupBy(*pair, "y", "s_a", "s_b").agg(F.count("*").alias("n"))
+    for side in "ab":
+        counts = rows.groupBy(*pair, F.col(f"s_{side}").alias("threshold")).agg(
+            F.sum(F.when(F.col("y") == 1, F.col("n")).otherwise(0)).alias("pos"), F.sum(F.when(F.col("y") == 0, F.col("n")).otherwise(0)).alias("neg")
+        )
+        lower = F.try_divide(F.col("N") - F.col("fp") + F.col("neg") / 2, F.col("N"))
+        higher = F.try_divide(F.col("tp") - F.col("pos") / 2, F.col("P"))
+        placed = steps_from_counts(counts, pair).select(
+            *pair, F.col("threshold").alias(f"s_{side}"), lower.alias(f"lower_{side}"), higher.alias(f"higher_{side}")
+        )
+        rows = rows.join(placed, [*pair, f"s_{side}"])
+    dead = F.col("y") == 1
+    m, n = F.sum(F.when(dead, F.col("n")).otherwise(0)), F.sum(F.when(~dead, F.col("n")).otherwise(0))
+
+    def spread(here, gap, size):
+        """Sample variance of ``gap`` over the rows ``here``, divided by their number."""
+        total, squares = (F.sum(F.when(here, F.col("n") * gap**k)) for k in (1, 2))
+        return F.when(size > 1, F.greatest(squares - total * total / size, F.lit(0.0)) / ((size - 1) * size))
+
+    found = rows.groupBy(*pair).agg(
+        F.sum("n").alias("stays"),
+        m.alias("deaths"),
+        *(F.when((m > 0) & (n > 0), F.sum(F.when(dead, F.col("n") * F.col(f"lower_{s}"))) / m).alias(f"auc_{s}") for s in "ab"),
+        (spread(dead, F.col("lower_a") - F.col("lower_b"), m) + spread(~dead, F.col("higher_a") - F.col("higher_b"), n)).alias("v"),
+    )
+    found = found.withColumn("difference", F.col("auc_a") - F.col("auc_b")).withColumn("z", F.when(F.col("v") > 1e-18, F.col("difference") / F.sqrt("v")))
+    # The square of a standard normal variable has a chi-square distribution.
+    p = F.when(F.col("z").isNotNull(), chi_square_upper(F.col("z") * F.col("z"), F.lit(1)))
+    return found.select(*pair, "stays", "deaths", "auc_a", "auc_b", "difference", "z", p.alias("p_value"))
+
+
 def _precision_now_and_before() -> tuple[Column, Column]:
     seen = F.col("tp") + F.col("fp")
     before = seen - F.col("pos") - F.col("neg")

@@ -40,14 +40,12 @@ def first_stays(stays: DataFrame, coalesce_nulls: bool = False) -> DataFrame:
     return first_per_key(stays, "subject_id", order, coalesce_nulls=coalesce_nulls)
 
 
-def outcome_label(df: DataFrame) -> F.Column:
-    """0/1 outcome from whichever label column the table has."""
+def label_column(columns: list[str]) -> str:
+    """The column that says whether a patient died, from the names of a table's columns."""
     for name in ("in_hospital_mortality", "mortality"):
-        if name in df.columns:
-            return F.col(name).cast("int")
-    if "deathtime" in df.columns:
-        return F.col("deathtime").isNotNull().cast("int")
-    raise ValueError("no outcome column (in_hospital_mortality, mortality or deathtime)")
+        if name in columns:
+            return name
+    raise ValueError("no outcome column (in_hospital_mortality or mortality)")
 
 
 def select_cohort(

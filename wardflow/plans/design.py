@@ -7,10 +7,12 @@ is one ``select`` of column expressions built from the fitted numbers (a few per
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from wardflow import presets
 from wardflow.operators import prep
@@ -19,9 +21,10 @@ from wardflow.operators.quantiles import approx_quantiles, exact_quantiles
 from wardflow.operators.sampling import arrays_to_long, class_weights, smote, stratified_folds, stratified_split
 from wardflow.operators.stats import feature_profile as profile_long
 from wardflow.operators.stats import to_long
+from wardflow.plans.cohort import label_column
 from wardflow.plans.features import load_feature_matrix
 from wardflow.session import materialize, new_output_path
-from wardflow.sources.tables import write_parquet
+from wardflow.sources.tables import read_table, write_parquet
 
 LABEL = "mortality"
 ROW = ["stay_id", LABEL, "row_in_stay"]
@@ -46,6 +49,30 @@ def design_long(design: DataFrame) -> DataFrame:
     return to_long(design, presets.design_features(), None, ids=ROW)
 
 
+def column_roles(wide: DataFrame, excluded: Sequence[str] = tuple(presets.NOT_FEATURES)) -> dict[str, str]:
+    """The part of each column in a model, from the table's schema: label, excluded, feature or not_numeric.
+
+    Fails if there is no label or no feature.
+    """
+    label = label_column(wide.columns)
+    roles = {}
+    for field in wide.schema:
+        kind = "feature" if isinstance(field.dataType, NumericType) else "not_numeric"
+        roles[field.name] = "label" if field.name == label else "excluded" if field.name in excluded else kind
+    if "feature" not in roles.values():
+        raise ValueError("no column can be a feature: all are excluded or not numeric")
+    return roles
+
+
+def feature_roles(wide: DataFrame) -> DataFrame:
+    """``column_name, role, non_null`` of every column; NaN counts as null."""
+    roles = column_roles(wide)
+    fractions = {f.name for f in wide.schema if isinstance(f.dataType, (DoubleType, FloatType))}
+    counts = wide.agg(*(F.count(F.when(~F.isnan(c), 1) if c in fractions else c).alias(c) for c in roles))
+    rows = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("role"), F.col(c).alias("non_null")) for c, r in roles.items()))
+    return counts.select(F.explode(rows).alias("r")).select("r.*")
+
+
 @dataclass
 class Standardiser:
     """Fitted per-feature statistics and the expressions that apply them to a wide table."""
@@ -174,6 +201,13 @@ def feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.missingness(_long(spark, data_dir), 15)
 
 
+def select_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the stay feature matrix and the patients table may enter a model."""
+    matrix = load_feature_matrix(spark, data_dir)
+    patients = read_table(spark, data_dir, "patients").dropDuplicates(["subject_id"])
+    return feature_roles(matrix.join(patients, "subject_id", "left"))
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values, range and kind (binary / categorical / continuous) of every design feature."""
     return profile_long(_long(spark, data_dir))

@@ -8,6 +8,8 @@ so their joins onto the cohort line up on one partitioning.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +37,43 @@ KEYS = ["subject_id", "hadm_id", "stay_id"]
 
 
 def vital_readings(chartevents: DataFrame, stays: DataFrame, preset=presets.PROJECT, hours: float = 6.0) -> DataFrame:
-    """Vital readings of each stay within ``[intime, intime + hours]``: ``stay_id, name, value``."""
+    """Vital readings of each stay within ``[intime, intime + hours]``: ``stay_id, name, value, hour``.
+
+    ``hour`` counts whole hours since ICU admission; a reading at the very end of the window belongs to its last hour.
+    """
     items = sorted(preset.items)
     ev = chartevents.filter(F.col("itemid").isin(*items)).select(
         "stay_id", "charttime", "itemid", nan_to_null("valuenum").alias("valuenum")
     )
     win = window_join(ev, stays.select("stay_id", "intime_ts"), "stay_id", "charttime", "intime_ts", hours)
     value = convert_selected(F.col("itemid"), F.col("valuenum"), preset.fahrenheit_items, fahrenheit_to_celsius)
-    return win.select("stay_id", lookup(F.col("itemid"), preset.items).alias("name"), value.alias("value"))
+    hour = F.least(F.timestamp_diff("HOUR", F.col("intime_ts"), F.col("charttime")), F.lit(math.ceil(hours) - 1)).cast("int")
+    return win.select("stay_id", lookup(F.col("itemid"), preset.items).alias("name"), value.alias("value"), hour.alias("hour"))
+
+
+def vital_sequences(cohort: DataFrame, chartevents: DataFrame, preset=presets.PROJECT, hours: int = 6) -> DataFrame:
+    """A row for each distinct cohort stay, vital and hour of the window, with the hour's readings and their mean.
+
+    ``filled_mean`` carries the latest mean forward over hours without readings. It is null until the first reading.
+    """
+    stays = cohort_stays(cohort)
+    cell = F.concat_ws("_", "name", "hour")
+    stats = vital_readings(chartevents, stays, preset, hours).groupBy("stay_id", cell.alias("name")).agg(
+        F.avg("value").alias("mean"), F.count("value").alias("count")
+    )
+    wide = pivot_measures(stats, "stay_id", [f"{n}_{h}" for n in preset.names for h in range(hours)], ["mean", "count"])
+    grid = [
+        F.struct(
+            F.lit(n).alias("vital"),
+            F.lit(h).alias("hour"),
+            F.coalesce(f"{n}_{h}_count", F.lit(0)).cast("bigint").alias("readings"),
+            F.col(f"{n}_{h}_mean").alias("hour_mean"),
+            F.coalesce(*(f"{n}_{k}_mean" for k in range(h, -1, -1)), F.lit(None).cast("double")).alias("filled_mean"),
+        )
+        for n in preset.names
+        for h in range(hours)
+    ]
+    return stays.select(*KEYS).join(wide, "stay_id", "left").select(*KEYS, F.explode(F.array(*grid)).alias("g")).select(*KEYS, "g.*")
 
 
 def vital_block(chartevents: DataFrame, stays: DataFrame, preset=presets.PROJECT, hours: float = 6.0) -> DataFrame:
@@ -248,6 +279,11 @@ def vital_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return vital_features(load_cohort(spark, data_dir), read_table(spark, data_dir, "chartevents"))
 
 
+def hourly_vital_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort stay's first six ICU hours as gap-filled hourly vital signs."""
+    return vital_sequences(load_cohort(spark, data_dir), read_table(spark, data_dir, "chartevents"))
+
+
 def vital_window_features_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-six-hour vital summaries with temperature items read by their documented units."""
     return vital_features(load_cohort(spark, data_dir), read_table(spark, data_dir, "chartevents"), presets.CORRECTED)
@@ -319,21 +355,26 @@ def _cohort_stays_sql() -> str:
     return f"SELECT DISTINCT subject_id, hadm_id, stay_id, intime_ts FROM ({COHORT_SQL})"
 
 
-def _vital_sql(fahrenheit_items: tuple[int, ...]) -> str:
+def _vital_readings_sql(fahrenheit_items: tuple[int, ...]) -> str:
     items = ", ".join(str(i) for i in sorted(presets.VITAL_ITEMS))
     f_items = ", ".join(str(i) for i in fahrenheit_items)
-    cols = []
-    for n in presets.VITAL_NAMES:
-        for s in presets.VITAL_STATS:
-            cols.append(f"max(CASE WHEN g.name = '{n}' THEN g.{s} END) AS {n}_{s}")
     return f"""
 WITH s AS ({_cohort_stays_sql()}),
 c AS (SELECT stay_id, charttime, itemid, CASE WHEN isnan(valuenum) THEN NULL ELSE valuenum END AS v
       FROM chartevents WHERE itemid IN ({items})),
 r AS (SELECT c.stay_id, {_case_sql('c.itemid', presets.VITAL_ITEMS)} AS name,
+             least(5, floor(epoch(c.charttime - s.intime_ts) / 3600)) AS hour,
              CASE WHEN c.itemid IN ({f_items}) THEN (c.v - 32) * 5 / 9 ELSE c.v END AS value
       FROM c JOIN s ON c.stay_id = s.stay_id
-      WHERE c.charttime >= s.intime_ts AND c.charttime <= s.intime_ts + INTERVAL 6 HOUR),
+      WHERE c.charttime >= s.intime_ts AND c.charttime <= s.intime_ts + INTERVAL 6 HOUR)"""
+
+
+def _vital_sql(fahrenheit_items: tuple[int, ...]) -> str:
+    cols = []
+    for n in presets.VITAL_NAMES:
+        for s in presets.VITAL_STATS:
+            cols.append(f"max(CASE WHEN g.name = '{n}' THEN g.{s} END) AS {n}_{s}")
+    return f"""{_vital_readings_sql(fahrenheit_items)},
 g AS (SELECT stay_id, name, avg(value) AS mean, min(value) AS min, max(value) AS max,
              stddev_samp(value) AS std, count(value) AS count FROM r GROUP BY stay_id, name)
 SELECT s.subject_id, s.hadm_id, s.stay_id, {', '.join(cols)}
@@ -341,6 +382,15 @@ FROM s LEFT JOIN g ON s.stay_id = g.stay_id GROUP BY s.subject_id, s.hadm_id, s.
 """
 
 
+HOURLY_VITAL_SEQUENCES_SQL = f"""{_vital_readings_sql(presets.PROJECT.fahrenheit_items)},
+g AS (SELECT stay_id, name, hour, count(value) AS readings, avg(value) AS hour_mean FROM r GROUP BY stay_id, name, hour),
+f AS (SELECT s.*, v.vital, h.hour, coalesce(g.readings, 0) AS readings, g.hour_mean
+      FROM s CROSS JOIN unnest({presets.VITAL_NAMES}) v(vital) CROSS JOIN range(6) h(hour)
+      LEFT JOIN g ON g.stay_id = s.stay_id AND g.name = v.vital AND g.hour = h.hour)
+SELECT subject_id, hadm_id, stay_id, vital, CAST(hour AS INTEGER) AS hour, readings, hour_mean,
+       last_value(hour_mean IGNORE NULLS) OVER (PARTITION BY stay_id, vital ORDER BY hour) AS filled_mean
+FROM f
+"""
 VITAL_WINDOW_FEATURES_SQL = _vital_sql(presets.PROJECT.fahrenheit_items)
 VITAL_WINDOW_FEATURES_CORRECTED_SQL = _vital_sql(presets.CORRECTED.fahrenheit_items)
 

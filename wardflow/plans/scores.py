@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.times import age_at
 from wardflow.operators import metrics as M
 from wardflow.session import new_output_path
 from wardflow.sources.tables import read_csv, read_table, write_csv
@@ -95,6 +96,46 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_auc(M.score_steps(load_scored(spark, data_dir), BY), BY)
 
 
+def auc_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether two models' ROC AUC on the stays that both scored differs by more than chance."""
+    return M.paired_auc_differences(load_scored(spark, data_dir), "stay_id")
+
+
+def subgroups(icustays: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """Every ICU stay's gender, ten-year band of age and first care unit; ``unknown`` where one can't be told."""
+    stays = icustays.select("stay_id", "subject_id", "hadm_id", "first_careunit").dropDuplicates(["stay_id"])
+    visits = admissions.select("subject_id", "hadm_id", "admittime").dropDuplicates(["subject_id", "hadm_id"])
+    people = patients.select("subject_id", "gender", "anchor_age", "anchor_year").dropDuplicates(["subject_id"])
+    age = age_at(F.col("anchor_age"), F.col("anchor_year"), F.col("admittime"))
+    known = {
+        "gender": F.when(F.col("gender").isin("M", "F"), F.col("gender")),
+        "age_band": (F.floor(age / 10) * 10).cast("string"),
+        "first_careunit": F.col("first_careunit"),
+    }
+    joined = stays.join(visits, ["subject_id", "hadm_id"], "left").join(people, "subject_id", "left")
+    return joined.select("stay_id", *(F.coalesce(c, F.lit("unknown")).alias(name) for name, c in known.items()))
+
+
+def subgroup_errors(scored: DataFrame, groups: DataFrame) -> DataFrame:
+    """Errors of each model in every subgroup. Each scored row counts once in each dimension, in one pass over the rows."""
+    dimensions = [c for c in groups.columns if c != "stay_id"]
+    each = F.explode(F.array(*(F.struct(F.lit(d).alias("dimension"), F.coalesce(d, F.lit("unknown")).alias("subgroup")) for d in dimensions)))
+    rows = scored.join(groups, "stay_id", "left").select("model", "label", "score", "predicted", each.alias("g")).select("*", "g.*")
+    by = ["model", "dimension", "subgroup"]
+    counts = M.confusion(rows, by)
+    table = counts.join(M.threshold_table(counts, by), by).join(M.roc_auc(M.score_steps(rows, by), by), by)
+    return table.select(
+        *by, (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("rows"), (F.col("tp") + F.col("fn")).alias("deaths"),
+        F.col("fn").alias("false_negatives"), F.col("fp").alias("false_positives"), "precision", "recall", "auc_roc",
+    )
+
+
+def subgroup_error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the risk models by gender, age and first care unit."""
+    groups = subgroups(*(read_table(spark, data_dir, t) for t in ("icustays", "admissions", "patients")))
+    return subgroup_errors(load_scored(spark, data_dir), groups)
+
+
 def pr_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision-recall curve points per model."""
     return M.pr_points(M.score_steps(load_scored(spark, data_dir), BY), BY)
@@ -152,6 +193,30 @@ SELECT model, coalesce((tp + tn) / nullif(tn + fp + fn + tp, 0)::DOUBLE, 0) AS a
 FROM ({CONFUSION_COUNTS_SQL})
 """
 
+SUBGROUP_ERROR_ANALYSIS_SQL = f"""
+WITH k AS (SELECT DISTINCT i.stay_id, p.gender, i.first_careunit,
+                  p.anchor_age + year(a.admittime) - p.anchor_year AS age
+           FROM icustays i LEFT JOIN admissions a ON a.hadm_id = i.hadm_id AND a.subject_id = i.subject_id
+           LEFT JOIN patients p ON p.subject_id = i.subject_id),
+s AS (SELECT r.*, k.* EXCLUDE (stay_id) FROM ({SCORED_SQL}) r LEFT JOIN k ON k.stay_id = r.stay_id),
+d AS (SELECT *, 'gender' AS dimension, CASE WHEN gender IN ('M', 'F') THEN gender ELSE 'unknown' END AS subgroup FROM s
+      UNION ALL SELECT *, 'age_band', coalesce(CAST(CASE WHEN age > 89 THEN 90 ELSE age // 10 * 10 END AS VARCHAR), 'unknown') FROM s
+      UNION ALL SELECT *, 'first_careunit', coalesce(first_careunit, 'unknown') FROM s),
+u AS (SELECT model, dimension, subgroup, label,
+             rank() OVER g + (count(*) OVER (PARTITION BY model, dimension, subgroup, score) - 1) / 2 AS place
+      FROM d WINDOW g AS (PARTITION BY model, dimension, subgroup ORDER BY score)),
+a AS (SELECT model, dimension, subgroup, sum(label) AS m, count(*) - sum(label) AS n, sum(place) FILTER (WHERE label = 1) AS places
+      FROM u GROUP BY ALL),
+c AS (SELECT model, dimension, subgroup, count(*) AS rows, sum(label) AS deaths,
+             count(*) FILTER (WHERE label = 1 AND predicted = 0) AS false_negatives,
+             count(*) FILTER (WHERE label = 0 AND predicted = 1) AS false_positives, sum(label * predicted) AS tp, sum(predicted) AS said
+      FROM d GROUP BY ALL)
+SELECT model, dimension, subgroup, rows, deaths, false_negatives, false_positives,
+       coalesce(tp / nullif(said, 0), 0) AS precision, coalesce(tp / nullif(deaths, 0), 0) AS recall,
+       (places - m * (m + 1) / 2) / nullif(m * n, 0) AS auc_roc
+FROM c JOIN a USING (model, dimension, subgroup)
+"""
+
 _STEPS_SQL = f"""
 WITH s AS ({SCORED_SQL}),
 t AS (SELECT model, count(*) FILTER (WHERE label = 1) AS P, count(*) FILTER (WHERE label = 0) AS N FROM s GROUP BY model),
