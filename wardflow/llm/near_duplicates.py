@@ -223,7 +223,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             "rep", "same", "copies", "bucket", "band", "blocks", F.pmod(F.xxhash64("rep", "bucket"), "blocks").cast("int").alias("block")
         )
     )
-    sets = docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").mapInArrow(
+    # Stored first, so that Spark knows how few documents these are and need not shuffle the texts of all others.
+    compared = materialize(members.select(F.col("rep").alias("doc_id")).distinct())
+    sets = docs.join(compared, "doc_id").mapInArrow(
         _sets, "rep long, same binary, signature binary, shingles binary"
     )
     # A document's repeated rows are among its copies already.
