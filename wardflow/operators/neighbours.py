@@ -5,10 +5,12 @@ Each point is assigned to its nearest pivot (a Voronoi cell) and gets an upper b
 k-th neighbour distance: the k-th nearest pivot other than itself, since pivots are real points.
 A cell can hold a point within ``r`` only if the point's distance to the cell's bisecting
 hyperplane, ``(d(x, p_c)^2 - d(x, p_own)^2) / (2 d(p_c, p_own))``, is at most ``r``; only those
-cells are probed. Each cell is cut into member sub-blocks and probe chunks of bounded size; every
-(cell, sub-block, chunk) group computes its exact distances with numpy and keeps a local top k,
-and a window per point merges those. The result is exact: no cell that could contain one of the
-k nearest is skipped, and no group grows with the size of a crowded cell.
+cells are probed. Each cell is cut into member sub-blocks and probe chunks of bounded size.
+
+The cells hold short codes instead of vectors: each coordinate as one byte, with the length of the rounding error. The
+distance of two codes is off by the sum of both errors at most, which bounds the true distance from both sides. Only pairs
+whose lower bound is within the k-th smallest upper bound can matter. They alone are compared by their whole vectors. The
+result is exact: nothing that could be one of the k nearest is skipped, and no group grows with a crowded cell.
 """
 
 from __future__ import annotations
@@ -53,6 +55,10 @@ def nearest_neighbours(
     between = np.sqrt(np.maximum(((piv[:, None, :] - piv[None, :, :]) ** 2).sum(axis=2), 0.0))
     b_piv = spark.sparkContext.broadcast((piv_ids, piv, between))
     kk = min(k, n - 1)
+    # One step for all coordinates keeps distances in proportion. It covers most of the pivots' spread; values beyond it
+    # are cut off, which only makes the error of their codes larger.
+    middle = np.median(piv, axis=0)
+    step = max(float(np.quantile(np.abs(piv - middle), 0.999)), 1e-12) / 127
 
     def assign(batches):
         ids_p, P, B = b_piv.value
@@ -61,6 +67,7 @@ def nearest_neighbours(
             if pdf.empty:
                 continue
             X = np.vstack(pdf[vec].to_numpy()).astype(float)
+            codes = np.clip(np.round((X - middle) / step), -127, 127).astype(np.int8)
             d2 = np.maximum((X * X).sum(axis=1)[:, None] + p_sq[None, :] - 2.0 * X @ P.T, 0.0)
             d = np.sqrt(d2)
             own = d.argmin(axis=1)
@@ -78,16 +85,17 @@ def nearest_neighbours(
             yield pd.DataFrame(
                 {
                     key: me,
-                    vec: pdf[vec],
+                    "code": [row.tobytes() for row in codes],
+                    "error": np.sqrt(((X - middle - codes * step) ** 2).sum(axis=1)) * (1.0 + 1e-9) + 1e-9,
                     "cell": own.astype(np.int32),
                     "probes": [np.nonzero(row)[0].astype(np.int32) for row in probe],
                     "r": r,
                 }
             )
 
-    schema = f"{key} bigint, {vec} array<double>, cell int, probes array<int>, r double"
+    schema = f"{key} bigint, code binary, error double, cell int, probes array<int>, r double"
     placed = materialize(points.select(F.col(key).cast("bigint").alias(key), vec).mapInPandas(assign, schema))
-    probes = placed.select(key, vec, "r", F.explode("probes").alias("cell"))
+    probes = placed.select(key, "code", "error", "r", F.explode("probes").alias("cell"))
 
     # Cut every cell into member sub-blocks and probe chunks of at most ``block`` rows, so one
     # (cell, sub-block, chunk) group is bounded however many points share a cell.
@@ -99,46 +107,44 @@ def nearest_neighbours(
         return F.element_at(F.create_map(*[F.lit(x) for kv in pieces.items() for x in kv]), F.col("cell"))
 
     sub_count, chunk_count = cut_map(members_per_cell), cut_map(probes_per_cell)
-    members = placed.select(F.col(key).alias("neighbour_id"), F.col(vec).alias("_yv"), "cell").withColumn(
+    members = placed.select(F.col(key).alias("neighbour_id"), "code", "error", "cell").withColumn(
         "sub", F.pmod(F.xxhash64(F.lit(seed), F.col("neighbour_id")), sub_count).cast("int")
     ).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunk_count - 1)))
     probes = probes.withColumn("chunk", F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), chunk_count).cast("int")).withColumn(
         "sub", F.explode(F.sequence(F.lit(0), sub_count - 1))
     )
 
-    def local_top(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({key: [], "neighbour_id": [], "distance": []})
-        X = np.vstack(left[vec].to_numpy()).astype(float)
-        Y = np.vstack(right["_yv"].to_numpy()).astype(float)
-        xid, yid, r = left[key].to_numpy(np.int64), right["neighbour_id"].to_numpy(np.int64), left["r"].to_numpy()
-        out = []
-        for start in range(0, len(X), 64):
-            xs = X[start : start + 64]
-            d = np.sqrt(((xs[:, None, :] - Y[None, :, :]) ** 2).sum(axis=2))
-            ids = xid[start : start + 64]
-            d[ids[:, None] == yid[None, :]] = np.inf
-            d[d > r[start : start + 64, None]] = np.inf
-            for i in range(len(xs)):
-                ok = np.isfinite(d[i])
-                if not ok.any():
-                    continue
-                cand = np.nonzero(ok)[0]
-                order = np.lexsort((yid[cand], np.round(d[i, cand], 10)))[:k]
-                pick = cand[order]
-                out.append(pd.DataFrame({key: ids[i], "neighbour_id": yid[pick], "distance": d[i, pick]}))
-        if not out:
-            return pd.DataFrame({key: [], "neighbour_id": [], "distance": []})
-        return pd.concat(out, ignore_index=True)
+    def local_pairs(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({key: [], "neighbour_id": [], "least": [], "most": []})]
+        if len(left) and len(right):
+            X, Y = (np.frombuffer(b"".join(side["code"]), np.int8).reshape(len(side), -1).astype(np.float64) for side in (left, right))
+            yid, y_error, y_sq = right["neighbour_id"].to_numpy(np.int64), right["error"].to_numpy(), (Y * Y).sum(axis=1)
+            for at in range(0, len(X), 256):
+                ids, error, r = (left[c].to_numpy()[at : at + 256, None] for c in (key, "error", "r"))
+                x = X[at : at + 256]
+                d = step * np.sqrt(np.maximum((x * x).sum(axis=1)[:, None] + y_sq - 2.0 * x @ Y.T, 0.0))
+                most = np.where(ids == yid, np.inf, d + error + y_error)
+                least = np.where(ids == yid, np.inf, np.maximum(d - error - y_error, 0.0))
+                within = np.minimum(r, np.partition(most, kk - 1, axis=1)[:, kk - 1 : kk]) if len(yid) >= kk else r
+                i, j = np.nonzero(least <= within + 1e-9)
+                found.append(pd.DataFrame({key: ids[i, 0], "neighbour_id": yid[j], "least": least[i, j], "most": most[i, j]}))
+        return pd.concat(found, ignore_index=True)
 
     group = ["cell", "sub", "chunk"]
-    cand = (
-        probes.select(*group, key, vec, "r")
+    pairs = materialize(
+        probes.select(*group, key, "code", "error", "r")
         .groupBy(*group)
-        .cogroup(members.select(*group, "neighbour_id", "_yv").groupBy(*group))
-        .applyInPandas(local_top, f"{key} bigint, neighbour_id bigint, distance double")
+        .cogroup(members.select(*group, "neighbour_id", "code", "error").groupBy(*group))
+        .applyInPandas(local_pairs, f"{key} bigint, neighbour_id bigint, least double, most double")
     )
+    nearest = Window.partitionBy(key).orderBy("most")
+    limit = pairs.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") == kk).select(key, F.col("most").alias("limit"))
+    close = pairs.join(limit, key).filter(F.col("least") <= F.col("limit") + 1e-9).select(key, "neighbour_id")
+    whole = points.select(F.col(key).cast("bigint").alias(key), F.col(vec).alias("_x"))
+    compared = close.join(whole, key).join(whole.select(F.col(key).alias("neighbour_id"), F.col("_x").alias("_y")), "neighbour_id")
+    squares = F.zip_with("_x", "_y", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, v: total + v))
     # Distances equal up to rounding are ties, broken by the smaller id.
     w = Window.partitionBy(key).orderBy(F.round(F.col("distance"), 10), F.col("neighbour_id"))
-    top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    top = compared.select(key, "neighbour_id", distance.alias("distance")).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.select(key, F.col("rank").cast("int"), "neighbour_id", "distance")

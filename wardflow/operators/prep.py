@@ -6,8 +6,6 @@ to the rows; clipping, imputation and scaling are column arithmetic on that join
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,19 +64,3 @@ def fill(long: DataFrame, stats: DataFrame) -> DataFrame:
     """Fill nulls with the feature's median."""
     j = long.join(F.broadcast(stats.select("feature", "median")), "feature", "inner")
     return j.withColumn("value", F.coalesce(F.col("value"), F.col("median"))).drop("median")
-
-
-def standardize(long: DataFrame, stats: DataFrame) -> DataFrame:
-    """Clip, fill and z-score with the fitted statistics; a constant feature becomes 0.
-
-    Features absent from ``stats`` (no value at all) are dropped.
-    """
-    filled = fill(clip(long, stats), stats)
-    j = filled.join(F.broadcast(stats.select("feature", "mean", "std")), "feature", "inner")
-    z = F.when(F.col("std") == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("mean")) / F.col("std"))
-    return j.withColumn("value", z).drop("mean", "std")
-
-
-def to_wide(long: DataFrame, ids: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Long ``(ids..., feature, value)`` back to one column per feature (ids must identify a row)."""
-    return long.groupBy(*ids).pivot("feature", list(features)).agg(F.first("value")).select(*ids, *features)
