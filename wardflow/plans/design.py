@@ -30,6 +30,7 @@ LABEL = "mortality"
 ROW = ["stay_id", LABEL, "row_in_stay"]
 PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
 SEED = 42
+STATISTICS = "feature string, non_null bigint, p1 double, p99 double, clipped boolean, median double, mean double, std double"
 
 
 def design_table(spark: SparkSession, data_dir: str, include_current: bool = True) -> DataFrame:
@@ -84,6 +85,13 @@ class Standardiser:
         rows = prep.fit_statistics(long).collect()
         return cls({r["feature"]: r.asDict() for r in rows})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(list(self.stats.values()), STATISTICS).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Standardiser":
+        return cls({r["feature"]: r.asDict() for r in spark.read.parquet(path).collect()})
+
     @property
     def features(self) -> list[str]:
         return [f for f in presets.design_features() if f in self.stats]
@@ -132,15 +140,21 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = SEED) -> Prepared:
 
 
 def prepare_without_leaks(spark: SparkSession, data_dir: str, seed: int = SEED) -> Prepared:
-    """Like ``prepare``, but nothing of the current admission's diagnoses or of rows outside the training split is used.
+    """Like ``prepare``, but nothing of the current admission's diagnoses or of rows outside the training split is used."""
+    design = materialize(design_table(spark, data_dir, include_current=False))
+    return prepare_for(design, stratified_split(design.select(*ROW), "stay_id", LABEL, seed), seed)
+
+
+def prepare_for(design: DataFrame, split: DataFrame, seed: int = SEED) -> Prepared:
+    """Preprocess a design table whose rows have a ``split`` in ``split`` (by ``ROW``); rows without one are left out.
 
     The statistics are fitted on the training rows and applied to all. Features without a value there are dropped.
     """
-    design = materialize(design_table(spark, data_dir, include_current=False))
-    split = stratified_split(design.select(*ROW), "stay_id", LABEL, seed)
+    split = materialize(split.select(*ROW, "split"))
     long = materialize(design_long(design.join(split.filter("split = 'train'").select(*ROW), ROW, "left_semi")))
     scaler = Standardiser.fit(long)
-    return Prepared(design, long, scaler, materialize(scaler.transform(design, ROW)), seed)
+    standardized = materialize(scaler.transform(design.join(split, ROW), [*ROW, "split"]))
+    return Prepared(design, long, scaler, standardized.drop("split"), seed, standardized)
 
 
 def with_vector(df: DataFrame, features: list[str], name: str = "x") -> DataFrame:
@@ -148,12 +162,12 @@ def with_vector(df: DataFrame, features: list[str], name: str = "x") -> DataFram
     return df.withColumn(name, F.array(*[F.col(f).cast("double") for f in features]))
 
 
-def oversample_train(p: Prepared, seed: int = SEED, k: int = 5) -> DataFrame:
+def oversample_train(p: Prepared, seed: int = SEED, k: int = 5, features: list[str] | None = None) -> DataFrame:
     """Train rows plus synthetic minority rows: ``sample_id, synthetic, mortality, features...``.
 
-    Unchanged when the classes are equal or the minority has ``k`` or fewer rows.
+    ``features`` names those to use, by default all. Unchanged when the classes are equal or the minority has ``k`` or fewer rows.
     """
-    feats = p.scaler.features
+    feats = features or p.scaler.features
     train = p.splits.filter(F.col("split") == "train")
     real = train.select(F.col("stay_id").alias("sample_id"), F.lit(False).alias("synthetic"), LABEL, *feats)
     counts = {int(r[0]): int(r[1]) for r in train.groupBy(LABEL).count().collect()}
