@@ -8,12 +8,16 @@ sample: cells that have fewer tokens than their target give all of them, and the
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.tables import read_corpus_table
 from wardflow.session import materialize
 
+log = logging.getLogger(__name__)
+
 #: Target share of a value: its present share to this power. Below 1, large values give way to small ones.
 FLATTEN = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 #: Expected tokens of the mixed corpus as a share of all tokens. The more it keeps, the less its shares can change.
@@ -40,12 +44,13 @@ def topic_by_marks() -> Column:
     )
 
 
-def rake(cells: DataFrame, margins: dict[str, float | dict[str, float]], sweeps: int = 40) -> DataFrame:
+def rake(cells: DataFrame, margins: dict[str, float | dict[str, float]], sweeps: int = 400) -> DataFrame:
     """Add ``weight`` to ``cells`` (the margins' columns and ``tokens``) so that every margin meets its target.
 
     A margin is a power of the present shares, or a dictionary of shares by value, in which a value that is not
     named gets none. Under a power, the rarest values count as one, or a single odd document would get a large
-    weight. Sweeps end when no margin is off by more than a thousandth of its share. Cells number
+    weight. Sweeps end when no margin is off by more than a thousandth of its share. Targets that contradict each other are
+    never all met; after ``sweeps`` sweeps a warning says so, and the weights are as near as they came. Cells number
     at most the product of the margins' values, not the documents, so one task holds them.
     """
     everything = Window.partitionBy()
@@ -81,6 +86,8 @@ def rake(cells: DataFrame, margins: dict[str, float | dict[str, float]], sweeps:
         flags = cells.coalesce(1).select(*[x.alias(f"f{i}") for i, x in enumerate(off)])
         if flags.filter(" or ".join(flags.columns)).isEmpty():
             break
+    else:
+        log.warning("the margins still miss their targets after %d sweeps", sweeps)
     return cells.drop(*[f"_{x}_{name}" for x in ("share", "value") for name in margins])
 
 
@@ -130,6 +137,17 @@ def sample_to_targets(
     return kept.drop(*[f"_cell_{c}" for c in margins])
 
 
+def mix_texts(docs: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
+    """Sample documents towards flatter source, language and topic shares, with the columns of ``docs``.
+
+    A ``topic`` column of the documents is used as it is; without one, the topic is guessed from marks in the text.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    topic = F.col("topic") if "topic" in docs.columns else topic_by_marks()
+    weighed = docs.select(row, "doc_id", "source", "lang", topic.alias("topic"), count_words().alias("tokens"))
+    return sample_to_targets(weighed, share=share).select("_row.*")
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample all documents towards flatter source, language and topic shares."""
     docs = read_corpus_table(spark, data_dir, "documents").select(

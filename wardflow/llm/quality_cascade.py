@@ -1,8 +1,8 @@
 """Document quality rules applied as a short-circuit cascade.
 
-Each rule is timed and counted on a sample. The rules then run in the order of rows rejected per second. The
-text statistics that they compare are worked out for every row beforehand, so the order saves only comparisons.
-It never changes which documents are kept.
+Each rule is timed and counted on a sample. The rules then run in the order of rows rejected per second. A text
+statistic is worked out when the first rule needs it, and only for documents that no earlier rule has rejected. The order
+never changes which documents are kept.
 """
 
 from __future__ import annotations
@@ -43,18 +43,13 @@ def _repeated_word_count(hashes: Column) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(F.transform(ordered, covered)[0])
 
 
-def with_text_statistics(docs: DataFrame) -> DataFrame:
-    """Add the statistics that the rules read; a null text counts as an empty one.
-
-    ``n_words``; ``word_chars``, code points in words; ``n_symbols``, characters of ``#*$%&|<>``; ``n_lines``, lines
-    with a word; ``n_dup_lines``, those equal to an earlier line; ``n_repeat_words``, words in three-word windows
-    found at least twice; ``n_capitals``. Columns of these names are replaced.
-    """
+def statistic_steps() -> dict[str, Column]:
+    """Expressions of all text statistics and of the arrays they come from, each after those that it reads."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    arrays = {"_words": words, "_lines": lines}
-    stats = {
+    return {
+        "_words": F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
+        "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        "_hashes": _window_hashes(F.col("_words")),
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
@@ -63,8 +58,19 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": _repeated_word_count(F.col("_hashes")).cast("long"),
     }
-    with_arrays = docs.withColumns(arrays).withColumn("_hashes", _window_hashes(F.col("_words")))
-    return with_arrays.withColumns(stats).drop(*arrays, "_hashes")
+
+
+def with_text_statistics(docs: DataFrame) -> DataFrame:
+    """Add the statistics that the rules read; a null text counts as an empty one.
+
+    ``n_words``; ``word_chars``, code points in words; ``n_symbols``, characters of ``#*$%&|<>``; ``n_lines``, lines
+    with a word; ``n_dup_lines``, those equal to an earlier line; ``n_repeat_words``, words in three-word windows
+    found at least twice; ``n_capitals``. Columns of these names are replaced.
+    """
+    steps = statistic_steps()
+    arrays = [name for name in steps if name.startswith("_")]
+    with_arrays = docs.withColumns({name: steps[name] for name in arrays[:2]}).withColumn("_hashes", steps["_hashes"])
+    return with_arrays.withColumns({name: c for name, c in steps.items() if name not in arrays}).drop(*arrays)
 
 
 def default_rules() -> dict[str, Column]:
@@ -79,6 +85,33 @@ def default_rules() -> dict[str, Column]:
     }
 
 
+#: What each default rule reads, arrays included. Rules that aren't named here read everything.
+RULE_READS = {
+    "few_words": ["_words", "n_words"],
+    "repeated_windows": ["_words", "_hashes", "n_words", "n_repeat_words"],
+    "symbols": ["_words", "n_words", "n_symbols"],
+    "repeated_lines": ["_lines", "n_lines", "n_dup_lines"],
+    "capitals": ["_words", "word_chars", "n_capitals"],
+    "word_length": ["_words", "n_words", "word_chars"],
+}
+
+
+def with_first_failure(docs: DataFrame, rules: dict[str, Column], order: list[str]) -> DataFrame:
+    """Add ``_failed``, the first rule in ``order`` that rejects a row; null if none does.
+
+    Statistics that only later rules read are never worked out for a rejected row.
+    """
+    steps, ready = statistic_steps(), set()
+    docs = docs.withColumn("_failed", F.lit(None).cast("string"))
+    for name in order:
+        for step in RULE_READS.get(name, steps):
+            if step not in ready:
+                docs = docs.withColumn(step, F.when(F.col("_failed").isNull(), steps[step]))
+                ready.add(step)
+        docs = docs.withColumn("_failed", F.coalesce("_failed", F.when(rules[name], name)))
+    return docs
+
+
 def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of the rules by rejected rows per second of work on a sample of ``docs``, best first."""
     sample = materialize(docs.select("text").limit(sample_rows))
@@ -112,11 +145,10 @@ def keep_good_documents(docs: DataFrame, rules: dict[str, Column] | None = None)
     Null and empty texts have no words and are rejected. Repeated rows are judged alike and all stay or go.
     """
     rules = rules or default_rules()
-    verdict = first_failed_rule(rules, order_rules(docs, rules))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    judged = with_first_failure(docs.select(row, "text"), rules, order_rules(docs, rules))
     # A filter would move below the statistics and repeat their expressions inside each other; a generator stays above them.
-    kept = F.explode(F.when(verdict.isNull(), F.array("_row"))).alias("_row")
-    return with_text_statistics(docs.select(row, "text")).select(kept).select("_row.*")
+    return judged.select(F.explode(F.when(F.col("_failed").isNull(), F.array("_row"))).alias("_row")).select("_row.*")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
