@@ -1,7 +1,8 @@
 """Prepare a training corpus: filter, de-duplicate, decontaminate, mix and shard documents.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that go on. Its result is stored, and the next stage
-starts from the stored rows.
+starts from the stored rows. Null and empty texts have no words and go with the first stage. Repeated rows are judged
+alike. Other columns stay as they are, whatever their names. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.llm.decontamination import drop_contaminated
-from wardflow.llm.mixture import SAMPLE_SHARE, count_words, sample_to_targets, topic_by_marks
+from wardflow.llm.mixture import mix_texts
 from wardflow.llm.near_duplicates import keep_one_of_each
 from wardflow.llm.quality_cascade import keep_good_documents
 from wardflow.llm.slot_sharding import assign_shards
@@ -34,8 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents towards flatter source, language and topic shares."""
-    weighed = docs.withColumns({"topic": topic_by_marks(), "tokens": count_words()})
-    return sample_to_targets(weighed, share=SAMPLE_SHARE).select(*docs.columns)
+    return mix_texts(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
