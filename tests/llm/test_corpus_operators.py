@@ -202,7 +202,7 @@ def test_shards_are_balanced_and_gapless(docs, spark, empty):
 
 def test_new_shard_only_takes(spark):
     slots = spark.range(2000).select(F.col("id").cast("int").alias("vslot"), F.lit(1).cast("long").alias("slot_rows"), (F.col("id") % 50 + 10).alias("slot_bytes"))
-    old = slot_sharding.plan_slot_map(slots, 4).cache()
+    old = slot_sharding.plan_slot_map(slots, 4, 2000).cache()
     new = slot_sharding.add_shard(old)
     moved = new.join(old.select("vslot", F.col("shard").alias("was")), "vslot").filter("shard <> was")
     assert {r.shard for r in moved.select("shard").distinct().collect()} == {4}
@@ -210,6 +210,28 @@ def test_new_shard_only_takes(spark):
     assert len(loads) == 5 and max(loads) <= 1.05 * min(loads)
 
 
+def test_a_stored_slot_map_is_rebalanced_and_applied(spark, tmp_path):
+    folder = str(tmp_path / "map")
+    first = spark.range(6_000).select(F.col("id").alias("doc_id"), (F.col("id") % 90 + 8).alias("size"))
+    more = spark.range(9_000).select(F.when(F.col("id") < 8_000, F.col("id")).alias("doc_id"), (F.col("id") % 90 + 8).alias("size"))
+
+    def places(docs):
+        return slot_sharding.assign_shards(docs, size=F.col("size"), shards=4, folder=folder).toPandas()
+
+    old = places(first).set_index("doc_id")["shard"]
+    grown = places(more)
+    assert (grown.dropna().set_index("doc_id")["shard"].loc[old.index] == old).all() and set(grown["shard"]) == set(range(4))
+    assert slot_sharding.rebalance(spark, folder).select("version").distinct().first()[0] == 2
+    assert slot_sharding.read_slot_map(spark, folder, 1).agg(F.max("shard")).first()[0] == 3
+    moved = places(more)
+    new = moved.dropna().set_index("doc_id")["shard"]
+    was = grown.dropna().set_index("doc_id")["shard"].loc[new.index]
+    assert set(new[new != was]) == {4} and 0.15 < (moved["shard"] == 4).mean() < 0.25
+    for result in (grown, moved):  # rows without a key are numbered too
+        slots = result.groupby("shard")["slot"]
+        assert (slots.min() == 0).all() and (slots.max() + 1 == slots.nunique()).all() and (slots.nunique() == slots.size()).all()
+
+
 def test_mixture_meets_its_targets(spark, empty):
     cells = spark.createDataFrame([("a", "x", 900), ("a", "y", 300), ("b", "x", 50), ("b", "y", 250), (None, "x", 20)], "source string, lang string, tokens long")
     raked = mixture.rake(cells, {"source": 0.5, "lang": {"x": 0.3, "y": 0.7}}).toPandas()
