@@ -74,6 +74,15 @@ def test_large_buckets_give_the_same_answer(docs, monkeypatch):
     assert removed() == before
 
 
+def test_regular_words_are_told_apart(spark):
+    """A word of a and b by the parity of each position's bits has the same polynomial hash as its complement, modulo any power of two."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    rest = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, f"{word} {rest}"), (2, f"{word.translate(str.maketrans('ab', 'ba'))} {rest}"), (3, f"{word} {rest}")]
+    found = word_windows.remove_earlier_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 0, 3: 13}
+
+
 def test_repeated_bytes(docs, texts, empty):
     seen = collections.Counter()
     data = [(i, (t or "").encode()) for i, t in texts]

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
+PRIME, PRIME_BASE = (1 << 31) - 1, 1_220_703_125
 _MASK = (1 << 64) - 1
 
 #: Byte values of ``[\x20\x09-\x0D]``, the characters that separate words.
@@ -44,6 +45,18 @@ def row_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLIC
             at = end
 
 
+@lru_cache(maxsize=2)
+def _prime_powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of PRIME_BASE and of its inverse modulo PRIME, for buffers of up to ``2**bits`` bytes."""
+    out = []
+    for base in (PRIME_BASE, pow(PRIME_BASE, -1, PRIME)):
+        powers = np.ones(1, np.uint64)
+        while len(powers) < 1 << bits:
+            powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), PRIME)) % np.uint64(PRIME)])
+        out.append(powers)
+    return out[0], out[1]
+
+
 @lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2**64, for buffers of up to ``2**bits`` bytes."""
@@ -71,6 +84,19 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * inverse[starts])
 
 
+def firm_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes that may stand for the spans themselves.
+
+    Some regular strings have equal sums modulo a power of two, whatever the base. A second sum modulo a prime tells these apart.
+    """
+    prime = np.uint64(PRIME)
+    powers, inverse = _prime_powers(max(22, int(len(data) + 1).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) % prime + np.uint64(1)) * powers[: len(data)] % prime, out=total[1:])
+    second = (total[ends] - total[starts]) % prime * inverse[starts] % prime
+    return mix(span_hashes(data, starts, ends) + mix(second + np.uint64(1)))
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of all words, and the index of each row's first word (one more at the end)."""
     inside = ~SEPARATORS[data]

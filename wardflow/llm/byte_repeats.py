@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.buffers import groups_of, sliding_min, span_hashes, spans_union, text_buffer
+from wardflow.llm.buffers import firm_hashes, groups_of, sliding_min, span_hashes, spans_union, text_buffer
 from wardflow.llm.shared_windows import covered_windows, keyed, lists, rewrite, run_bounds, text_slices
 from wardflow.llm.tables import read_corpus_table
 
@@ -49,7 +49,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin, row = at[first], row[first]
         bucket = (least[first] >> np.uint64(PLACE_BITS)).view(np.int64)
         # Runs that are equal at hand are covered; the first of them still travels, for texts elsewhere.
-        packed = span_hashes(data, begin, begin + length + WINDOW - 1)
+        packed = firm_hashes(data, begin, begin + length + WINDOW - 1)
         order = np.lexsort((length, packed))
         same = (packed[order][1:] == packed[order][:-1]) & (length[order][1:] == length[order][:-1])
         later, twice = np.zeros(len(order), bool), np.zeros(len(order), bool)
@@ -60,8 +60,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         travels = np.flatnonzero(~later)
         take = np.concatenate([travels, np.flatnonzero(twice)])
         known = np.arange(len(take)) >= len(travels)
-        columns = [doc[take], tag[take], np.where(known, ~take, bucket[take]), start[take], length[take], known, (repeats & ~later)[take] & ~known]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "tag", "bucket", "start", "length", "known", "repeats"])
+        columns = [doc[take], tag[take], np.where(known, ~take, bucket[take]), packed.view(np.int64)[take], start[take], length[take], known, (repeats & ~later)[take] & ~known]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "tag", "bucket", "packed", "start", "length", "known", "repeats"])
+
+
+def _copies(same: Window) -> tuple[Column, Column]:
+    """Equal runs are covered, and the first of them stands for all."""
+    place = F.struct("doc_id", "tag", "start")
+    return F.count("*").over(same) > 1, place == F.min(place).over(same)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +123,7 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_buffer(piece)
         length, bucket = group["length"].to_numpy(), group["bucket"].to_numpy()
         # Equal pieces are covered as they are; one of them stands for all in the sorting.
-        packed = span_hashes(data, offsets[:-1], offsets[1:])
+        packed = firm_hashes(data, offsets[:-1], offsets[1:])
         order = np.lexsort((packed, length, bucket))
         same = np.all([k[order][1:] == k[order][:-1] for k in (packed, length, bucket)], axis=0)
         later, twice = np.zeros(len(order), bool), np.zeros(len(order), bool)
@@ -161,7 +167,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     any copies do.
     """
     docs = keyed(docs)
-    covered = covered_windows(docs, _scan, lambda w: (F.count("*").over(w) > 1) | F.col("repeats"), _cut, _solve)
+    covered = covered_windows(docs, _scan, lambda several, _: several | F.col("repeats"), _copies, _cut, _solve)
     return rewrite(docs, covered, _write, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

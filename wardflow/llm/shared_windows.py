@@ -1,8 +1,8 @@
 """Windows of text that occur more than once in a corpus: what the word and the byte operators have in common.
 
 A scan cuts each text into runs of windows that share a minimiser, the smallest hash of the short pieces in a window. Equal
-windows have equal minimisers. So only runs whose minimiser occurs again travel with their text, to the bucket of that
-minimiser, where windows are compared.
+windows have equal minimisers. Runs that are equal as a whole are settled by their hashes. Only where different runs share a minimiser do they
+travel with their text, one for all equal ones, to the bucket of that minimiser, where windows are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from wardflow.session import materialize
 
 Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-RUN = "doc_id long, tag int, bucket long, start long, length long, known boolean, repeats boolean"
+RUN = "doc_id long, tag int, bucket long, packed long, start long, length long, known boolean, repeats boolean"
 PIECE = "doc_id long, tag int, bucket long, start long, length long, piece binary"
 SPAN = "doc_id long, tag int, start long, length long"
 
@@ -35,21 +35,47 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def covered_windows(docs: DataFrame, scan: Batches, recurs: Callable[[Window], Column], cut: Batches, solve: Batches) -> DataFrame:
+def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Texts that have some of ``runs``, with the list of these."""
+    wanted = runs.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("bucket", "start", "length")).alias("runs"))
+    return docs.join(wanted.withColumnRenamed("doc_id", "key"), ["key", "tag"]).select("doc_id", "tag", "text", "runs")
+
+
+def covered_windows(
+    docs: DataFrame,
+    scan: Batches,
+    recurs: Callable[[Column, Window], Column],
+    settle: Callable[[Window], tuple[Column, Column]],
+    cut: Batches,
+    solve: Batches,
+    large: int | None = None,
+    solve_large: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Runs of covered windows as ``doc_id, tag, start, length``.
 
-    ``scan`` turns texts into runs. Some are ``known`` to be covered from other texts at hand, and some may have ``repeats`` of their own
-    windows. ``recurs`` tells from all runs of a bucket whether a run may have a partner. ``cut`` adds a run's text, and ``solve`` gets whole buckets, one after another.
+    ``scan`` turns texts into runs, each with the hash ``packed`` of its text. Some are ``known`` to be covered from other texts at hand,
+    and some may have ``repeats`` of their own windows. ``settle`` tells from all equal runs which are covered as a whole, and which stand
+    for them in comparisons with others. Only these travel with their text, and only if ``recurs`` holds, which is told whether a
+    bucket has different runs. ``cut`` adds a run's text, and ``solve`` gets whole buckets, one after another. ``solve_large`` gets the texts
+    and runs of buckets from which more than ``large`` runs would travel, and returns their covered windows.
     """
-    bucket = Window.partitionBy("bucket")
-    runs = docs.mapInArrow(scan, RUN).withColumns({"open": recurs(bucket), "rows": F.count("*").over(bucket)})
-    runs = materialize(runs.filter("known or open").drop("open", "repeats"))
-    wanted = (
-        runs.filter("not known").groupBy("doc_id", "tag").agg(F.collect_set(F.struct("bucket", "start", "length", "rows")).alias("runs"))
-    )
-    pieces = docs.join(wanted.withColumnRenamed("doc_id", "key"), ["key", "tag"]).select("doc_id", "tag", "text", "runs").mapInArrow(cut, PIECE)
-    solved = pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(solve, SPAN)
-    return solved.unionByName(runs.filter("known").select("doc_id", "tag", "start", "length"))
+    bucket, same = Window.partitionBy("bucket"), Window.partitionBy("bucket", "packed")
+    covered, stands = settle(same)
+    # One shuffle and one sort serve all windows.
+    runs = docs.mapInArrow(scan, RUN).repartition("bucket").sortWithinPartitions("bucket", "packed")
+    runs = runs.withColumn("open", recurs(F.min("packed").over(bucket) < F.max("packed").over(bucket), bucket))
+    runs = runs.withColumns({"covered": F.col("known") | covered, "travels": ~F.col("known") & F.col("open") & stands})
+    runs = runs.withColumn("crowd", F.sum(F.col("travels").cast("long")).over(bucket)).filter("covered or travels")
+    runs = materialize(runs.select("doc_id", "tag", "bucket", "start", "length", "covered", "travels", "crowd"))
+    travelling = runs.filter("travels")
+    found = runs.filter("covered").select("doc_id", "tag", "start", "length")
+    if solve_large:
+        crowded = travelling.filter(F.col("crowd") > large)
+        if not crowded.isEmpty():
+            found = found.unionByName(solve_large(with_runs(docs, crowded)))
+        travelling = travelling.filter(F.col("crowd") <= large)
+    pieces = with_runs(docs, travelling).mapInArrow(cut, PIECE)
+    return found.unionByName(pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(solve, SPAN))
 
 
 def rewrite(docs: DataFrame, covered: DataFrame, write: Batches, schema: str) -> DataFrame:

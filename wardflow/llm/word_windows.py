@@ -11,15 +11,16 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.buffers import groups_of, mix, sliding_min, span_hashes, spans_union, text_buffer, words
+from wardflow.llm.buffers import firm_hashes, groups_of, mix, sliding_min, spans_union, text_buffer, words
 from wardflow.llm.shared_windows import covered_windows, keyed, lists, rewrite, run_bounds, text_slices
 from wardflow.llm.tables import read_corpus_table
+from wardflow.session import materialize
 
 WINDOW, MINIMISER = 13, 5
-#: A bucket with more runs than this is split by its windows, each of which then travels alone.
+#: The windows of a bucket with more runs than this are compared one by one, by their digests.
 LARGE_BUCKET = 50_000
 
 
@@ -36,7 +37,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         data, offsets = text_buffer(batch.column("text"))
         starts, ends, first = words(data, offsets)
-        hashes = span_hashes(data, starts, ends)
+        hashes = firm_hashes(data, starts, ends)
         least = _minimisers(hashes)
         row = np.repeat(np.arange(batch.num_rows), np.diff(first))
         # Rows without a key can't be earlier or later than others.
@@ -46,7 +47,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = at[begin]
         doc = batch.column("doc_id").fill_null(0).to_numpy()[row[begin]]
         # Of equal runs at hand, the earliest document's decides about the others at once.
-        packed = span_hashes(hashes, begin, begin + length + WINDOW - 1)
+        packed = firm_hashes(hashes, begin, begin + length + WINDOW - 1)
         order = np.lexsort((doc, length, packed))
         new = np.ones(len(order), bool)
         new[1:] = (packed[order][1:] != packed[order][:-1]) | (length[order][1:] != length[order][:-1])
@@ -54,27 +55,51 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known[order] = doc[order] > doc[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
         tag = batch.column("tag").to_numpy()[row[begin]]
         bucket = least[begin].view(np.int64)
-        columns = [doc, tag, bucket, begin - first[:-1][row[begin]], length, known, np.zeros(len(begin), bool)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "tag", "bucket", "start", "length", "known", "repeats"])
+        columns = [doc, tag, bucket, packed.view(np.int64), begin - first[:-1][row[begin]], length, known, np.zeros(len(begin), bool)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "tag", "bucket", "packed", "start", "length", "known", "repeats"])
+
+
+def _has_later_runs(several: Column, bucket: Window) -> Column:
+    return several & (F.min("doc_id").over(bucket) < F.max("doc_id").over(bucket))
+
+
+def _later_copies(same: Window) -> tuple[Column, Column]:
+    """Equal runs are covered but for those of the earliest document, which stand for them."""
+    later = F.col("doc_id") > F.min("doc_id").over(same)
+    return later, ~later
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         runs, row = lists(batch.column("runs"))
-        bucket, start, length, rows = (runs.field(k).to_numpy() for k in range(4))
         texts = [t.encode().split() for t in batch.column("text").to_pylist()]
-        out = []
-        for r, b, s, n, size in zip(row.tolist(), bucket.tolist(), start.tolist(), length.tolist(), rows.tolist()):
-            if size <= LARGE_BUCKET:
-                out.append((r, b, s, n, b" ".join(texts[r][s : s + n + WINDOW - 1])))
-            else:
-                alone = [b" ".join(texts[r][i : i + WINDOW]) for i in range(s, s + n)]
-                out += [(r, int.from_bytes(sha256(w).digest()[:8], signed=True), s + i, 1, w) for i, w in enumerate(alone)]
-        if out:
-            r, b, s, n, piece = zip(*out)
-            key = pa.array(r)
-            columns = [batch.column("doc_id").take(key), batch.column("tag").take(key), pa.array(b), pa.array(s), pa.array(n), pa.array(piece, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tag", "bucket", "start", "length", "piece"])
+        start, length = runs.field(1), runs.field(2)
+        piece = [b" ".join(texts[r][s : s + n + WINDOW - 1]) for r, s, n in zip(row.tolist(), start.to_pylist(), length.to_pylist())]
+        key = pa.array(row)
+        columns = [batch.column("doc_id").take(key), batch.column("tag").take(key), runs.field(0), start, length, pa.array(piece, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tag", "bucket", "start", "length", "piece"])
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 digest of every window of the runs."""
+    for batch in text_slices(batches):
+        for doc, tag, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag", "text", "runs"))):
+            own = text.encode().split()
+            at = [i for run in runs for i in range(run["start"], run["start"] + run["length"])]
+            digest = [sha256(b" ".join(own[i : i + WINDOW])).digest() for i in at]
+            columns = [pa.array([doc] * len(at), pa.int64()), pa.array([tag] * len(at), pa.int32()), pa.array(at, pa.int64()), pa.array(digest, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tag", "start", "digest"])
+
+
+def _solve_large(texts: DataFrame) -> DataFrame:
+    """Covered windows of very common minimisers.
+
+    Spark finds each window's earliest document, combining before the shuffle, and may split the join that brings it to the others.
+    """
+    windows = materialize(texts.mapInArrow(_digests, "doc_id long, tag int, start long, digest binary"))
+    earliest = windows.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
+    later = windows.join(earliest, "digest").filter("doc_id > earliest")
+    return later.select("doc_id", "tag", "start", F.lit(1).cast("long").alias("length"))
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +113,7 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         window = first[:-1][row] + inside
         begin, end = starts[window], ends[window + WINDOW - 1]
         # Sorting by bucket, hash and length brings equal windows together, the earliest document first.
-        keys = (group["bucket"].to_numpy()[row], span_hashes(data, begin, end), end - begin)
+        keys = (group["bucket"].to_numpy()[row], firm_hashes(data, begin, end), end - begin)
         order = np.lexsort((doc[row], *keys))
         new = np.ones(len(order), bool)
         new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
@@ -125,7 +150,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     without a ``doc_id``. Rows that repeat a ``doc_id`` are no earlier than each other.
     """
     docs = keyed(docs)
-    covered = covered_windows(docs, _scan, lambda w: F.min("doc_id").over(w) < F.max("doc_id").over(w), _cut, _solve)
+    covered = covered_windows(docs, _scan, _has_later_runs, _later_copies, _cut, _solve, LARGE_BUCKET, _solve_large)
     return rewrite(docs, covered, _write, "doc_id long, n_words long, n_removed long, kept string")
 
 
