@@ -53,7 +53,7 @@ def _prime_powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
         powers = np.ones(1, np.uint64)
         while len(powers) < 1 << bits:
             powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), PRIME)) % np.uint64(PRIME)])
-        out.append(powers)
+        out.append(powers.astype(np.uint32))
     return out[0], out[1]
 
 
@@ -92,8 +92,15 @@ def firm_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     prime = np.uint64(PRIME)
     powers, inverse = _prime_powers(max(22, int(len(data) + 1).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) % prime + np.uint64(1)) * powers[: len(data)] % prime, out=total[1:])
+    # Worked out in place: the buffers of a slice are the largest part of a worker's memory.
+    total[1:] = data
+    total[1:] %= prime
+    total[1:] += np.uint64(1)
+    total[1:] *= powers[: len(data)]
+    total[1:] %= prime
+    np.cumsum(total, out=total)
     second = (total[ends] - total[starts]) % prime * inverse[starts] % prime
+    del total
     return mix(span_hashes(data, starts, ends) + mix(second + np.uint64(1)))
 
 

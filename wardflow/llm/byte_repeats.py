@@ -32,6 +32,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = span_hashes(data, short, short + MINIMISER)
         place = np.uint64((1 << PLACE_BITS) - 1)
         least = sliding_min(hashes & ~place | short.astype(np.uint64) & place, WINDOW - MINIMISER + 1)
+        del short, hashes  # each is eight times the text
         inside = np.zeros(len(least) + 1, np.int64)
         for a, b in zip(offsets[:-1], offsets[1:] - WINDOW + 1):
             if b > a:
@@ -39,6 +40,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 inside[b] -= 1
         at = np.flatnonzero(np.cumsum(inside[:-1]))
         least = least[at]
+        del inside
         # A text that repeats itself at short distance has equal minimisers close by; they stay in one run, which then counts as open.
         moved = least[1:] != least[:-1]
         again = moved & (least[1:] >> np.uint64(PLACE_BITS) == least[:-1] >> np.uint64(PLACE_BITS)) & ((least[1:] - least[:-1]) & place <= np.uint64(MINIMISER))
@@ -48,6 +50,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeats = np.add.reduceat(np.concatenate([[0], again & joined]), first) > 0 if len(first) else np.zeros(0, bool)
         begin, row = at[first], row[first]
         bucket = (least[first] >> np.uint64(PLACE_BITS)).view(np.int64)
+        del at, least, moved, again, joined
         # Runs that are equal at hand are covered; the first of them still travels, for texts elsewhere.
         packed = firm_hashes(data, begin, begin + length + WINDOW - 1)
         order = np.lexsort((length, packed))
