@@ -91,10 +91,10 @@ def test_units_and_temperature_presets(spark):
         [(1, t0, 223762, 98.6), (1, t0, 223761, 98.6)],
         "stay_id bigint, charttime timestamp_ntz, itemid int, valuenum double",
     )
-    project = sorted(r.value for r in vital_readings(ev, stays).collect())
+    published = sorted(r.value for r in vital_readings(ev, stays).collect())
     corrected = sorted(r.value for r in vital_readings(ev, stays, presets.CORRECTED).collect())
-    assert project[0] == pytest.approx(37.0) and project[1] == 98.6
-    assert corrected == project
+    assert published[0] == pytest.approx(37.0) and published[1] == 98.6
+    assert corrected == published
     body = spark.createDataFrame(
         [(1, t0, 226707, 70.0), (1, t0, 226531, 100.0)], "stay_id bigint, charttime timestamp_ntz, itemid int, valuenum double"
     )

@@ -3,7 +3,7 @@
 The cohort is the spine every later job joins to. Selection is two aggregates and a join: the
 first stay per patient is a ``min`` over an ordering struct (no window, so a patient with many
 stays never lands in one sorted partition), then the duration filter, then a left join to the
-label rows. Label repeats fan out on purpose, as in the project: one cohort row per label row.
+label rows. Label repeats fan out on purpose: one cohort row per label row.
 """
 
 from __future__ import annotations

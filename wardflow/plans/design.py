@@ -131,7 +131,7 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, data_dir: str, seed: int = SEED) -> Prepared:
-    """Design table and fitted statistics (on all rows, as the project does); the split follows on demand."""
+    """Design table and fitted statistics (on all rows); the split follows on demand."""
     design = materialize(design_table(spark, data_dir))
     long = materialize(design_long(design))
     scaler = Standardiser.fit(long)

@@ -36,7 +36,7 @@ KEYS = ["subject_id", "hadm_id", "stay_id"]
 # ------------------------------------------------------------------------------- vitals
 
 
-def vital_readings(chartevents: DataFrame, stays: DataFrame, preset=presets.PROJECT, hours: float = 6.0) -> DataFrame:
+def vital_readings(chartevents: DataFrame, stays: DataFrame, preset=presets.PUBLISHED, hours: float = 6.0) -> DataFrame:
     """Vital readings of each stay within ``[intime, intime + hours]``: ``stay_id, name, value, hour``.
 
     ``hour`` counts whole hours since ICU admission; a reading at the very end of the window belongs to its last hour.
@@ -51,7 +51,7 @@ def vital_readings(chartevents: DataFrame, stays: DataFrame, preset=presets.PROJ
     return win.select("stay_id", lookup(F.col("itemid"), preset.items).alias("name"), value.alias("value"), hour.alias("hour"))
 
 
-def vital_sequences(cohort: DataFrame, chartevents: DataFrame, preset=presets.PROJECT, hours: int = 6) -> DataFrame:
+def vital_sequences(cohort: DataFrame, chartevents: DataFrame, preset=presets.PUBLISHED, hours: int = 6) -> DataFrame:
     """A row for each distinct cohort stay, vital and hour of the window, with the hour's readings and their mean.
 
     ``filled_mean`` carries the latest mean forward over hours without readings. It is null until the first reading.
@@ -76,13 +76,13 @@ def vital_sequences(cohort: DataFrame, chartevents: DataFrame, preset=presets.PR
     return stays.select(*KEYS).join(wide, "stay_id", "left").select(*KEYS, F.explode(F.array(*grid)).alias("g")).select(*KEYS, "g.*")
 
 
-def vital_block(chartevents: DataFrame, stays: DataFrame, preset=presets.PROJECT, hours: float = 6.0) -> DataFrame:
+def vital_block(chartevents: DataFrame, stays: DataFrame, preset=presets.PUBLISHED, hours: float = 6.0) -> DataFrame:
     """``stay_id`` plus the 35 ``{vital}_{stat}`` columns, for stays with any vital reading."""
     stats = measure_stats(vital_readings(chartevents, stays, preset, hours), ["stay_id"])
     return pivot_measures(stats, "stay_id", list(preset.names), presets.VITAL_STATS)
 
 
-def vital_features(cohort: DataFrame, chartevents: DataFrame, preset=presets.PROJECT, hours: float = 6.0) -> DataFrame:
+def vital_features(cohort: DataFrame, chartevents: DataFrame, preset=presets.PUBLISHED, hours: float = 6.0) -> DataFrame:
     """One row per distinct cohort stay with its 35 vital summary columns (nulls when absent)."""
     stays = cohort_stays(cohort)
     block = vital_block(chartevents, stays, preset, hours)
@@ -275,7 +275,7 @@ def load_feature_matrix(spark: SparkSession, data_dir: str, include_current: boo
 
 
 def vital_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-six-hour vital summaries per cohort stay (the project's temperature reading)."""
+    """First-six-hour vital summaries per cohort stay (temperature items as in the published definitions)."""
     return vital_features(load_cohort(spark, data_dir), read_table(spark, data_dir, "chartevents"))
 
 
@@ -322,7 +322,7 @@ def diagnosis_chapters_three_digit(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def prior_diagnosis_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagnosis-history counts per cohort stay, counting the stay's own admission (project setting)."""
+    """Diagnosis-history counts per cohort stay, counting the stay's own admission."""
     return prior_diagnosis_table(
         load_cohort(spark, data_dir), read_table(spark, data_dir, "admissions"), read_table(spark, data_dir, "diagnoses_icd"), True
     )
@@ -382,7 +382,7 @@ FROM s LEFT JOIN g ON s.stay_id = g.stay_id GROUP BY s.subject_id, s.hadm_id, s.
 """
 
 
-HOURLY_VITAL_SEQUENCES_SQL = f"""{_vital_readings_sql(presets.PROJECT.fahrenheit_items)},
+HOURLY_VITAL_SEQUENCES_SQL = f"""{_vital_readings_sql(presets.PUBLISHED.fahrenheit_items)},
 g AS (SELECT stay_id, name, hour, count(value) AS readings, avg(value) AS hour_mean FROM r GROUP BY stay_id, name, hour),
 f AS (SELECT s.*, v.vital, h.hour, coalesce(g.readings, 0) AS readings, g.hour_mean
       FROM s CROSS JOIN unnest({presets.VITAL_NAMES}) v(vital) CROSS JOIN range(6) h(hour)
@@ -391,7 +391,7 @@ SELECT subject_id, hadm_id, stay_id, vital, CAST(hour AS INTEGER) AS hour, readi
        last_value(hour_mean IGNORE NULLS) OVER (PARTITION BY stay_id, vital ORDER BY hour) AS filled_mean
 FROM f
 """
-VITAL_WINDOW_FEATURES_SQL = _vital_sql(presets.PROJECT.fahrenheit_items)
+VITAL_WINDOW_FEATURES_SQL = _vital_sql(presets.PUBLISHED.fahrenheit_items)
 VITAL_WINDOW_FEATURES_CORRECTED_SQL = _vital_sql(presets.CORRECTED.fahrenheit_items)
 
 

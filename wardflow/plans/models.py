@@ -40,7 +40,7 @@ log = logging.getLogger(__name__)
 FEATURES_COL = "features"
 STRICT = {"logistic": True, "random_forest": False, "boosted_trees": False}
 
-# Search spaces of the three learners (the project's published grids).
+# Search spaces of the three learners.
 LOGISTIC_C = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 LOGISTIC_PENALTY = ["l1", "l2"]
 FOREST_SPACE = {

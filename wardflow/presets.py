@@ -1,7 +1,7 @@
 """Clinical dictionaries: item codes, unit rules, code chapters and column lists.
 
 The values here define which readings become which features, so they are data, not logic. The
-default preset follows the project's published feature definitions; ``CORRECTED`` reads the two
+default preset follows the published feature definitions; ``CORRECTED`` reads the two
 temperature items by their documented units.
 """
 
@@ -146,8 +146,8 @@ class VitalPreset:
     names: tuple[str, ...] = tuple(VITAL_NAMES)
 
 
-# The project's own reading of the temperature items (223762 converted from Fahrenheit).
-PROJECT = VitalPreset()
+# The published reading of the temperature items (223762 converted from Fahrenheit).
+PUBLISHED = VitalPreset()
 
 # Temperature items read by their documented units: 223761 is Fahrenheit, 223762 Celsius.
 CORRECTED = VitalPreset(fahrenheit_items=(223761,))
