@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -151,6 +152,26 @@ def test_toxicity_knows_unseen_spellings():
     assert 0 <= toxicity.text_score("", scores, bias) <= 1
 
 
+def test_toxicity_of_odd_rows(spark, docs, texts, empty):
+    """Every row gets one score, equal rows the same; without labels or texts to learn from there are scores too."""
+    labels = spark.createDataFrame([(i, i % 2, "x") for i in range(20)] + [(60, 1, "x"), (61, 0, "x"), (None, 1, "x"), (3, None, "x")], "doc_id long, toxic int, text string")
+    for known in (labels, labels.limit(0)):
+        model = toxicity.fit_on_labels(docs, known)
+        got = toxicity.score_texts(docs, model).collect()
+        assert sorted(r.doc_id for r in got) == sorted(i for i, _ in texts) and all(0 <= r.score <= 1 for r in got)
+        by_id = {r.doc_id: r.score for r in got}
+        assert by_id[60] == by_id[61] == by_id[62] and by_id[50] == by_id[52]
+    assert toxicity.score_texts(empty, toxicity.fit_on_labels(empty, labels)).count() == 0
+
+
+def test_very_long_words_are_scored_in_bounded_memory():
+    tracemalloc.start()
+    scores = toxicity.WordScores(np.zeros(toxicity.BUCKETS, np.float32).tobytes())
+    assert toxicity.text_score("ab3" * 700_000, scores, 0.0) == 0.5
+    assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    tracemalloc.stop()
+
+
 def test_decontamination_finds_edited_items(spark):
     rng = random.Random(6)
     items = [(i, prose(rng, rng.randrange(15, 60), 400)) for i in range(30)] + [(90, None), (91, "too short"), (None, "no key")]

@@ -24,12 +24,14 @@ from wardflow.llm.tables import read_corpus_table
 SAMPLE_PER_CLASS = 1500
 SAMPLE_CHARS = 20_000
 THRESHOLD = 0.3
-PASSAGE, LEAST_PASSAGE = 16, 6
+#: Words of a passage, chosen by cross-validation within the labelled documents, and the fewest that a mean is taken over.
+PASSAGE, LEAST_PASSAGE = 8, 6
 #: Passages in the first round of fitting, and texts that the later rounds see in all.
 FIRST_PASSAGES, LATER_TEXTS = 40_000, 40_000
 BUCKETS, WIDTH = 1 << 17, 8
 KEPT_WORDS = 500_000
-WORD = re.compile(r"\w+")
+#: A longer run of letters counts as several words, so that none needs much memory.
+WORD = re.compile(r"\w{1,100}")
 
 
 def subwords(word: str) -> list[int]:
@@ -152,7 +154,8 @@ def text_score(text: str, scores: WordScores, bias: float) -> float:
 def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> PassageModel:
     """Fit on at most ``per_class`` documents of each class, chosen by a hash of their key.
 
-    Rows without a label, text or key are left out. Without any labelled row the model stays as it began.
+    Chosen texts of more than 20,000 characters are not learned from, so the sample is bounded in size too; they are scored like
+    all others. Rows without a label, text or key are left out. Without any labelled row the model stays as it began.
     """
     labels = labels.filter("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     pick = [
