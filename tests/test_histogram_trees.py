@@ -1,5 +1,7 @@
 """Histogram trees against a search over every split, and large tables against small ones. All rows are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +104,52 @@ def test_a_fold_without_deaths_has_no_score(spark, rows):
     data = models.TrainingData("", FEATURES, rows.withColumnsRenamed({"id": "sample_id"}).withColumns({"label": F.lit(1), "fold": F.col("fold")}), rows)
     metrics, model = models.search_trees(data, [models.boosted(rounds=2)])
     assert metrics == [None] and len(model.nodes) == 2  # no split helps when all labels are equal
+
+
+def crowded_block(rows, features):
+    """Rows whose labels hardly depend on their features, so that unlimited trees get many nodes."""
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, rng.integers(2, trees.BINS + 1, features), (rows, features)).astype(np.uint8)
+    label = (bins[:, 0] + rng.normal(0, 60, rows) > 30).astype(float)
+    return trees.Block(bins, label, np.arange(rows), np.arange(rows, dtype=np.int32) % 5)
+
+
+@pytest.mark.parametrize("s", [
+    TreeSettings(trees=2, max_depth=7, row_subsample=0.8, column_subsample=0.6, held_out=1),
+    TreeSettings(boosted=False, trees=2, max_depth=0, min_samples_split=5, held_out=2),
+    TreeSettings(boosted=False, trees=2, max_depth=0, node_features=3, min_samples_leaf=2),
+])
+def test_a_block_gives_the_trees_of_a_search_over_all_sums(s):
+    block = crowded_block(1500, 12)
+    found, _ = trees.fit_block(s, block)
+    margin = np.zeros(len(block.key))
+    for t, tree in enumerate(found):
+        g = trees.gradients(s, block, t, margin, trees.class_rows(block, s.held_out))
+        rows = np.flatnonzero(g[:, 1])
+        node, growth = np.zeros(len(rows), np.int64), trees.grow(s, t, block.bins.shape[1])
+        levels, looked_at, *_ = next(growth)
+        try:
+            while True:
+                levels, looked_at, *_ = growth.send(trees.best_splits(s, trees.node_sums(block.bins, rows, node, looked_at, g), looked_at))
+                _, rows, node = trees.descend(levels[-1], block.bins, rows, node)
+        except StopIteration as done:
+            expected = done.value
+        assert len(tree) == len(expected) > 5
+        for own, other in zip(tree, expected):
+            inner = other.feature >= 0
+            for name in ("feature", "value", "cover", "gain"):
+                np.testing.assert_array_equal(getattr(own, name), getattr(other, name))
+            np.testing.assert_array_equal(own.cut[inner], other.cut[inner])
+        margin += trees.outputs(tree, block.bins)
+
+
+def test_memory_does_not_grow_with_the_nodes_of_a_level():
+    block = crowded_block(6000, 100)
+    tracemalloc.start()
+    try:
+        found, _ = trees.fit_block(TreeSettings(boosted=False, trees=1, max_depth=0), block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert max(len(level.feature) for level in found[0]) > 100
+    assert peak < 60 << 20
