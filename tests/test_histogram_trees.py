@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import histogram_trees as trees
 from wardflow.operators.histogram_trees import TreeSettings
-from wardflow.operators.treeshap import tree_shap
+from wardflow.operators.treeshap import attributions, ensemble_paths, tree_shap
 from wardflow.plans import models
 
 FEATURES = ["a", "b", "c", "flat"]
@@ -153,3 +153,18 @@ def test_memory_does_not_grow_with_the_nodes_of_a_level():
         tracemalloc.stop()
     assert max(len(level.feature) for level in found[0]) > 100
     assert peak < 60 << 20
+
+
+def test_attributions_of_a_deep_tree_need_little_memory(spark):
+    block, s = crowded_block(6000, 100), TreeSettings(boosted=False, trees=1, max_depth=0)
+    table = trees.BinnedTable([f"f{i}" for i in range(100)], [np.arange(trees.BINS)] * 100, None, 6000, {})
+    found, output = trees.fit_block(s, block)
+    ensemble = ensemble_paths(spark, trees.TreeModel.from_trees(table, s, found), 100)
+    tracemalloc.start()
+    try:
+        phi = attributions(ensemble, block.bins[:128].astype(float))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(phi.sum(axis=1) + ensemble.expected, output[:128], atol=1e-9)
+    assert peak < 60 << 20
