@@ -168,3 +168,10 @@ def test_attributions_of_a_deep_tree_need_little_memory(spark):
         tracemalloc.stop()
     np.testing.assert_allclose(phi.sum(axis=1) + ensemble.expected, output[:128], atol=1e-9)
     assert peak < 60 << 20
+
+
+def test_shared_out_trees_come_in_order(spark, rows):
+    s = TreeSettings(boosted=False, trees=9, max_depth=3, node_features=2)
+    table = trees.bin_table(rows, "id", "y", FEATURES)
+    for own, other in zip(trees.fit_trees(table, s), trees.fit_block(s, trees._whole(table))[0], strict=True):
+        assert all(np.array_equal(a.value, b.value) for a, b in zip(own, other, strict=True))
