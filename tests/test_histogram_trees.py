@@ -175,3 +175,13 @@ def test_shared_out_trees_come_in_order(spark, rows):
     table = trees.bin_table(rows, "id", "y", FEATURES)
     for own, other in zip(trees.fit_trees(table, s), trees.fit_block(s, trees._whole(table))[0], strict=True):
         assert all(np.array_equal(a.value, b.value) for a, b in zip(own, other, strict=True))
+
+
+def test_default_forest_is_grown_whole_trees_at_a_time(spark, rows, monkeypatch):
+    train = rows.select(F.col("id").alias("sample_id"), F.col("y").cast("double").alias("label"), F.lit(1.0).alias("w"), *FEATURES)
+    model = models.fit_default_forest(train, FEATURES)
+    assert isinstance(model, trees.TreeModel) and model.nodes.tree.nunique() == 100
+    scored = models.score(model, train, "random_forest").select("predicted", "label").collect()
+    assert np.mean([r.predicted == r.label for r in scored]) > 0.95
+    monkeypatch.setattr(trees, "LOCAL_BYTES", 0)
+    assert not isinstance(models.fit_default_forest(train, FEATURES), trees.TreeModel)
