@@ -5,7 +5,8 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from wardflow.operators.logistic_grid import LogisticFit, fit_grid, held_out_scores
+from wardflow.operators import logistic_grid
+from wardflow.operators.logistic_grid import LogisticFit, LogisticModel, fit_grid, held_out_scores, in_partitions
 from wardflow.plans.models import logistic
 
 FEATURES = ["a", "b", "c", "d", "e"]
@@ -68,3 +69,31 @@ def test_a_single_class_is_not_fitted(rows):
     assert fit_grid(deaths, fits) == [None]
     assert held_out_scores(deaths, fits, [None]).count() == 0
     assert fit_grid(rows.limit(0), fits) == [None]
+
+
+def test_a_reloaded_model_scores_alike(spark, rows, sample, tmp_path):
+    model = LogisticModel.fit(rows, FEATURES, 1.0, "l1")
+    model.save(spark, str(tmp_path / "model"))
+    scores = [
+        np.array([r[0][1] for r in m.transform(rows).orderBy("id").select("probability").collect()])
+        for m in (model, LogisticModel.load(spark, str(tmp_path / "model")))
+    ]
+    np.testing.assert_allclose(scores[0], 1 / (1 + np.exp(-(sample[0] @ model.coefficients + model.intercept))), atol=1e-12)
+    np.testing.assert_array_equal(*scores)
+    with pytest.raises(Exception, match="a feature has no value"):
+        model.transform(rows.withColumn("a", F.lit(None).cast("double"))).select("probability").collect()
+
+
+def test_a_model_of_one_class_is_certain(rows):
+    for label in (0, 1):
+        own = rows.filter(F.col("label") == label)
+        assert {r[0][1] for r in LogisticModel.fit(own, FEATURES, 1.0, "l2").transform(own).select("probability").collect()} == {float(label)}
+
+
+def test_a_model_takes_few_passes_and_all_cores(spark, rows, monkeypatch):
+    passes, one_pass = [], logistic_grid._one_pass
+    monkeypatch.setattr(logistic_grid, "_one_pass", lambda *a: passes.append(a[0].rdd.getNumPartitions()) or one_pass(*a))
+    monkeypatch.setattr(logistic_grid, "SMALL_PARTITION_BYTES", 64)
+    LogisticModel.fit(rows, FEATURES, 1.0, "l2")
+    assert len(passes) < 15 and in_partitions(rows).count() == 240
+    assert min(passes) > 1 or spark.sparkContext.defaultParallelism == 1
