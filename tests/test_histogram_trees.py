@@ -170,6 +170,20 @@ def test_attributions_of_a_deep_tree_need_little_memory(spark):
     assert peak < 60 << 20
 
 
+def test_no_aggregate_holds_the_quantiles_of_all_features(spark, monkeypatch):
+    names = [f"f{i}" for i in range(7)]
+    rows = spark.range(0, 500, 1, 3).select(*(((F.col("id") * (i + 3)) % 211).cast("double").alias(f) for i, f in enumerate(names[:-1])), F.lit(None).alias("f6"))
+    asked, agg = [], type(rows).agg
+    monkeypatch.setattr(type(rows), "agg", lambda self, *columns: asked.append(str(columns).count("percentile_approx")) or agg(self, *columns))
+    monkeypatch.setattr(trees, "FEATURES_AT_ONCE", 3)
+    cuts = trees.find_cuts(rows, names)
+    assert asked == [3, 3, 1] and len(cuts[-1]) == 0
+    for i, found in enumerate(cuts[:-1]):
+        values = np.sort(np.arange(500) * (i + 3) % 211)
+        wanted = np.unique(values[[int(np.ceil(500 * n / trees.BINS)) - 1 for n in range(1, trees.BINS)]])
+        assert np.array_equal(found, wanted[wanted < values[-1]])
+
+
 def test_shared_out_trees_come_in_order(spark, rows):
     s = TreeSettings(boosted=False, trees=9, max_depth=3, node_features=2)
     table = trees.bin_table(rows, "id", "y", FEATURES)
