@@ -54,3 +54,12 @@ def test_tree_attributions_rank_the_signal_first(data):
     model = models.fit_pipeline(data.train, FEATURES, models.boosted(rounds=5))
     top = models._top_tree_attributions(model, data).orderBy("rank").collect()
     assert {r.feature for r in top[:2]} == {"a", "b"}
+
+
+def test_the_models_of_a_job_share_their_binned_rows(spark, data, tmp_path, monkeypatch):
+    binned, bin_table = [], models.bin_table
+    monkeypatch.setattr(models, "bin_table", lambda *given: binned.append(given) or bin_table(*given))
+    saved = models.save_default_models(spark, models.TrainingData("", FEATURES, data.train, data.test), str(tmp_path))
+    assert len(binned) == 1
+    alone = models.fit_pipeline(data.train, FEATURES, models.boosted())
+    assert np.array_equal(models.load_model(spark, saved["boosted_trees"]).nodes, alone.nodes)
