@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.operators.metrics import paired_auc_differences
+from wardflow.operators import sampling
 from wardflow.operators.neighbours import nearest_neighbours
 from wardflow.operators.sampling import smote_inside_folds
 from wardflow.plans import validation
@@ -72,6 +73,15 @@ def test_synthetic_rows_keep_out_of_the_held_out_fold(spark):
         assert {(r.base_id, r.neighbour_id) for r in made if r.only == fold} <= near
 
 
+def test_one_search_serves_all_folds(spark, monkeypatch):
+    """Among 1,500 points, some have eight of their twelve nearest in one fold."""
+    rng, searches = np.random.default_rng(7), []
+    points = spark.createDataFrame([(i, [*map(float, rng.normal(size=3))], [int(rng.integers(5))]) for i in range(1500)], "stay_id long, x array<double>, folds array<int>")
+    monkeypatch.setattr(sampling, "nearest_neighbours", lambda *a, **k: searches.append(1) or nearest_neighbours(*a, **k))
+    assert smote_inside_folds(points.cache(), "stay_id", "x", "label", {f: 10 for f in range(5)}, 1).count() == 50
+    assert len(searches) == 1
+
+
 def test_synthetic_counts():
     counts = {(f, c): n for f in range(5) for c, n in ((0, 20), (1, 2 if f else 0))}
     wanted = validation.synthetic_counts(counts)
