@@ -97,3 +97,15 @@ def test_a_model_takes_few_passes_and_all_cores(spark, rows, monkeypatch):
     LogisticModel.fit(rows, FEATURES, 1.0, "l2")
     assert len(passes) < 15 and in_partitions(rows).count() == 240
     assert min(passes) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def test_rows_of_a_known_size_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).select(F.array(F.col("id").cast("double")).alias("x")).mapInArrow(count, "x array<double>")
+    assert in_partitions(rows, 100).count() == 100 and computed.value == 100
